@@ -11,6 +11,11 @@ from tallyspark.sources.sinks import replace_table
 from tallyspark.sources.tables import read_table, table_path
 
 
+CORPUS_TABLE = "news_corpus"
+TOKENS_TABLE = "news_tokens"
+PREDICTIONS_TABLE = "topic_predictions"
+
+
 def load_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "news_posts")
 
@@ -24,7 +29,7 @@ def _model_dir(spark, data_dir, name: str) -> str:
 
 
 def news_corpus_load(spark, data_dir):
-    return replace_table(_corpus(spark, data_dir), "news_corpus")
+    return replace_table(_corpus(spark, data_dir), CORPUS_TABLE)
 
 
 def rake_phrases(spark, data_dir):
@@ -37,8 +42,10 @@ def rake_clean_text(spark, data_dir):
 
 
 def _tokens(spark, data_dir):
-    corpus = _corpus(spark, data_dir)
-    return corpus, text.rake_clean_tokens(corpus)
+    """The loaded corpus and its cleaned tokens, stored as working tables so that
+    later steps read them instead of re-running the text pipeline."""
+    corpus = replace_table(_corpus(spark, data_dir), CORPUS_TABLE)
+    return corpus, replace_table(text.rake_clean_tokens(corpus), TOKENS_TABLE)
 
 
 def _train_tokens(corpus, tokens):
@@ -95,16 +102,20 @@ def _labelled_tokens(spark, data_dir):
     return corpus, corpus.select("post_id", "split", "label").join(tokens, "post_id")
 
 
-def topic_classifier(spark, data_dir):
-    corpus, docs = _labelled_tokens(spark, data_dir)
+def _classify(spark, data_dir, docs: DataFrame) -> DataFrame:
+    """Train on the training posts, save and reload the model, store test-post predictions."""
     model = models.train_classifier(docs.where(F.col("split") == "train"), _model_dir(spark, data_dir, "topic_classifier"))
-    pred = models.predict(model, docs.where(F.col("split") == "test"))
-    return replace_table(pred, "topic_predictions")
+    return replace_table(models.predict(model, docs.where(F.col("split") == "test")), PREDICTIONS_TABLE)
+
+
+def topic_classifier(spark, data_dir):
+    _, docs = _labelled_tokens(spark, data_dir)
+    return _classify(spark, data_dir, docs)
 
 
 def topic_classification_report(spark, data_dir):
-    corpus, _ = _labelled_tokens(spark, data_dir)
-    pred = topic_classifier(spark, data_dir)
+    corpus, docs = _labelled_tokens(spark, data_dir)
+    pred = _classify(spark, data_dir, docs)
     return models.classification_report(pred, corpus.select("label", "topic").distinct())
 
 

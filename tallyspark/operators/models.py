@@ -21,10 +21,18 @@ VECTOR_SIZE = 200
 
 
 def word2vec(vector_size: int = VECTOR_SIZE, window: int = 5, min_count: int = 5, passes: int = 2,
-             seed: int = 42, input_col: str = "tokens", output_col: str = "doc_vector") -> Word2Vec:
-    # Sentences are the whole token list of a post: no post is cut into pieces.
+             seed: int = 42, input_col: str = "tokens", output_col: str = "doc_vector",
+             partitions: int | None = None) -> Word2Vec:
+    """Skip-gram Word2Vec; training is split over ``partitions`` tasks (default: the cluster's parallelism).
+
+    Sentences are the whole token list of a post: no post is cut into pieces.
+    """
+    if partitions is None:
+        from pyspark.sql import SparkSession
+        active = SparkSession.getActiveSession()
+        partitions = active.sparkContext.defaultParallelism if active is not None else 1
     return Word2Vec(vectorSize=vector_size, windowSize=window, minCount=min_count, maxIter=passes, seed=seed,
-                    inputCol=input_col, outputCol=output_col, maxSentenceLength=1 << 20)
+                    inputCol=input_col, outputCol=output_col, maxSentenceLength=1 << 20, numPartitions=partitions)
 
 
 def train_word_vectors(train_tokens: DataFrame, model_path: str, **params) -> Word2VecModel:
@@ -48,8 +56,8 @@ def embedding_matrix(vocab: DataFrame, vectors: DataFrame, vector_size: int = VE
     return zero.unionByName(rows)
 
 
-def classifier_pipeline(num_features: int = 1 << 16, vector_size: int = VECTOR_SIZE, reg: float = 0.001,
-                        max_iter: int = 100, seed: int = 42) -> Pipeline:
+def classifier_pipeline(num_features: int = 1 << 14, vector_size: int = VECTOR_SIZE, reg: float = 0.001,
+                        max_iter: int = 30, seed: int = 42) -> Pipeline:
     tf = HashingTF(inputCol="tokens", outputCol="_tf", numFeatures=num_features)
     idf = IDF(inputCol="_tf", outputCol="_tfidf", minDocFreq=1)
     w2v = word2vec(vector_size=vector_size, seed=seed, output_col="_w2v")
@@ -105,13 +113,13 @@ def classification_report(pred: DataFrame, names: DataFrame) -> DataFrame:
     return per.select(*cols).unionByName(weighted.select(*cols))
 
 
-def tune_classifier(train: DataFrame, model_path: str, folds: int = 3, parallelism: int = 4,
-                    regs=(0.0001, 0.001, 0.01), seed: int = 42) -> DataFrame:
+def tune_classifier(train: DataFrame, model_path: str, folds: int = 2, parallelism: int = 2,
+                    regs=(0.001, 0.01), seed: int = 42) -> DataFrame:
     """Cross-validated search over the regularisation strength; saves the best model.
 
     Returns one row per setting: reg_param, mean F1 over folds, and whether it was chosen.
     """
-    pipe = classifier_pipeline(seed=seed, max_iter=50)
+    pipe = classifier_pipeline(seed=seed, max_iter=20)
     lr = pipe.getStages()[-1]
     grid = ParamGridBuilder().addGrid(lr.regParam, list(regs)).build()
     ev = MulticlassClassificationEvaluator(labelCol="label_d", predictionCol="prediction", metricName="f1")
