@@ -21,3 +21,9 @@ def job(name):
 def test_job_matches_reference_sql(spark, sf001, name):
     sql = all_reference_sql()[name]
     assert_same(job(name)(spark, sf001), duck(sf001), sql)
+
+
+@pytest.mark.parametrize("name", sorted(all_reference_sql()))
+def test_job_matches_reference_sql_on_odd_rows(spark, odd, name):
+    sql = all_reference_sql()[name]
+    assert_same(job(name)(spark, odd), duck(odd), sql)
