@@ -1,10 +1,12 @@
 """Gaussian kernel density curves evaluated exactly on a fixed grid.
 
-Values are collapsed to (value, weight) by Spark, then every partition adds
-its kernel contributions to the grid with numpy in bounded chunks and emits
-one partial row per grid point; a final groupBy sums the partials.  Cost is
-O(distinct values x grid points), spread over all tasks; only the per-group
-grid parameters (a few numbers per group) travel through the driver.
+Values are collapsed to (value, weight) by Spark and joined to their group's
+grid parameters (one small row per group, computed by an aggregation); every
+partition then adds its kernel contributions to the grid with numpy in
+bounded chunks and emits one partial row per grid point, and a final groupBy
+sums the partials.  Cost is O(distinct values x grid points), spread over all
+tasks; nothing passes through the driver, and Spark picks the join strategy
+for the parameter table from its measured size.
 """
 
 from __future__ import annotations
@@ -26,20 +28,21 @@ def kde_curves(values: DataFrame, value_col: str, group_cols: Sequence[str], poi
 
     Grid: ``points`` evenly spaced from min - r/2 to max + r/2 (r = max - min);
     bandwidth h = s * n^(-1/5) with s the sample standard deviation.  Groups
-    with n < 2 or s = 0 give no rows.
+    with n < 2 or s = 0 give no rows; null values and null group keys are ignored.
     """
     group_cols = list(group_cols)
     clean = values.where(F.col(value_col).isNotNull()).select(*group_cols, F.col(value_col).cast("double").alias("_v"))
-    stats = (clean.groupBy(*group_cols)
-             .agg(F.count("_v").alias("n"), F.stddev_samp("_v").alias("s"), F.min("_v").alias("lo"), F.max("_v").alias("hi"))
-             .where((F.col("n") >= 2) & (F.col("s") > 0)))
-    params = {}
-    for r in stats.collect():
-        key = tuple(r[g] for g in group_cols)
-        n, s, lo, hi = r["n"], r["s"], r["lo"], r["hi"]
-        rng = hi - lo
-        params[key] = (n, s * n ** (-0.2), lo - rng / 2.0, hi + rng / 2.0)
-    weighted = clean.groupBy(*group_cols, "_v").agg(F.count(F.lit(1)).alias("_w"))
+    for g in group_cols:
+        clean = clean.where(F.col(g).isNotNull())
+    rng = F.col("hi") - F.col("lo")
+    params = (clean.groupBy(*group_cols)
+              .agg(F.count("_v").alias("n"), F.stddev_samp("_v").alias("s"), F.min("_v").alias("lo"), F.max("_v").alias("hi"))
+              .where((F.col("n") >= 2) & (F.col("s") > 0))
+              .select(*group_cols, F.col("n").cast("double").alias("_n"),
+                      (F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))).alias("_h"),
+                      (F.col("lo") - rng / 2.0).alias("_lo"), (F.col("hi") + rng / 2.0).alias("_hi")))
+    weighted = clean.groupBy(*group_cols, "_v").agg(F.count(F.lit(1)).alias("_w")) \
+        .join(params.select(*group_cols, "_h", "_lo", "_hi"), on=group_cols, how="inner")
     field_types = {f.name: f.dataType for f in values.schema.fields}
     out_schema = T.StructType([T.StructField(g, field_types[g]) for g in group_cols] + [
         T.StructField("point_index", T.IntegerType()), T.StructField("x", T.DoubleType()),
@@ -51,9 +54,7 @@ def kde_curves(values: DataFrame, value_col: str, group_cols: Sequence[str], poi
                 continue
             for key, part in (pdf.groupby(group_cols, sort=False) if group_cols else [((), pdf)]):
                 key = key if isinstance(key, tuple) else (key,)
-                if key not in params:
-                    continue
-                _, h, lo, hi = params[key]
+                h, lo, hi = (float(part[c].iloc[0]) for c in ("_h", "_lo", "_hi"))
                 grid = np.linspace(lo, hi, points)
                 acc = np.zeros(points)
                 v = part["_v"].to_numpy(dtype=float)
@@ -67,11 +68,7 @@ def kde_curves(values: DataFrame, value_col: str, group_cols: Sequence[str], poi
                 yield res[[*group_cols, "point_index", "x", "partial"]]
 
     partials = weighted.mapInPandas(contribute, out_schema)
-    norm_rows = [(*k, float(n), float(h)) for k, (n, h, _, _) in params.items()]
-    norm_schema = T.StructType([T.StructField(g, field_types[g]) for g in group_cols] + [
-        T.StructField("_n", T.DoubleType()), T.StructField("_h", T.DoubleType())])
-    norms = values.sparkSession.createDataFrame(norm_rows, norm_schema)
     summed = partials.groupBy(*group_cols, "point_index").agg(F.max("x").alias("x"), F.sum("partial").alias("_s"))
-    return (summed.join(F.broadcast(norms), on=group_cols, how="inner")
+    return (summed.join(params.select(*group_cols, "_n", "_h"), on=group_cols, how="inner")
             .select(*group_cols, "point_index", "x",
                     (F.col("_s") / (F.col("_n") * F.col("_h") * F.lit(math.sqrt(2 * math.pi)))).alias("density")))

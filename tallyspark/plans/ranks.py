@@ -3,8 +3,9 @@
 A window without PARTITION BY moves every row into one task.  Instead the
 (value, count) table is range-partitioned on the ordering key, each
 partition computes running sums locally (numpy, Arrow batches), and a
-per-partition total table -- one row per partition and group, so its size
-is bounded by the partition count -- supplies the offsets.
+per-partition total table -- one row per partition and group present in it,
+so about (partitions + groups) rows -- supplies the offsets.  Spark chooses
+how to join that table from its measured size.
 """
 
 from __future__ import annotations
@@ -73,7 +74,7 @@ def cumulative_before(df: DataFrame, order_col: str, count_cols: Sequence[str],
         .rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_pid", *group_cols, *[
         F.coalesce(F.sum(f"_tot_{c}").over(w), F.lit(0)).alias(f"_off_{c}") for c in count_cols])
-    joined = local.join(F.broadcast(offsets), on=["_pid", *group_cols], how="inner")
+    joined = local.join(offsets, on=["_pid", *group_cols], how="inner")
     return joined.select(
         *df.columns,
         *[(F.col(f"_local_{c}") + F.col(f"_off_{c}")).alias(f"before_{c}") for c in count_cols],
