@@ -27,11 +27,11 @@ def customer_orders_ingest(spark, data_dir):
     raw = load_orders(spark, data_dir)
     accepted, rejected = customers.split_ingest(raw)
     stored = replace_table(accepted, "customer_orders_clean")
-    replace_table(rejected, "customer_orders_quarantine")
+    quarantine = replace_table(rejected, "customer_orders_quarantine")
     dup = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
     report = dup.agg(F.sum("_n").alias("read"), F.sum(F.col("_n") - 1).alias("repeated")).select(
         F.lit("customer_orders").alias("table_name"), F.col("read").cast("bigint"), F.col("repeated").cast("bigint"),
-        F.lit(spark.table("customer_orders_quarantine").count()).cast("bigint").alias("rejected"),
+        F.lit(quarantine.count()).cast("bigint").alias("rejected"),
         F.lit(stored.count()).cast("bigint").alias("written"))
     replace_table(report, "customer_orders_load_report")
     return stored

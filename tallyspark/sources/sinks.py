@@ -4,17 +4,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyspark.session import state_path
+
+
+def table_location(spark: SparkSession, name: str) -> str:
+    """Folder of working table ``name`` under the shared checkpoint root."""
+    return state_path(spark, "tables", name)
+
 
 def replace_table(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as managed table ``name`` (overwrite) and return the stored table.
+    """Write ``df`` as Parquet table ``name`` (overwrite) and return the stored table.
 
-    Overwrite semantics make reloads idempotent: running a job twice leaves
-    one copy.  The returned DataFrame reads the stored table, so later steps
-    start from a cut lineage.
+    The table lives under ``spark.checkpoint.dir``, the shared folder every
+    executor can reach, and is also registered as a temporary view of the
+    same name for SQL.  Overwrite semantics make reloads idempotent: running
+    a job twice leaves one copy.  The returned DataFrame reads the stored
+    files, so later steps start from a cut lineage and a lost executor only
+    re-reads them.
     """
     spark = df.sparkSession
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
-    return spark.table(name)
+    path = table_location(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    stored = spark.read.parquet(path)
+    stored.createOrReplaceTempView(name)
+    return stored
 
 
 def write_report(spark: SparkSession, name: str, rows: list[tuple[str, str, int]]) -> DataFrame:
