@@ -79,10 +79,11 @@ def segment_retention_profile(panel: DataFrame, channel: str = "Inside Sales", h
     averaged over the cohorts where it is non-zero.
     """
     rows = with_norm(panel.where(norm("channel") == channel.strip().lower()), "product", "signup_type", "channel")
-    keys = ["subscription_month", "product__n", "signup_type__n"]
+    # channel__n is constant after the filter; keeping it as a grouping key
+    # (rather than a literal) lets the spelling lookup stay an equi-join.
+    keys = ["subscription_month", "product__n", "signup_type__n", "channel__n"]
     r = _retention(rows, paying(), horizon, keys)
-    prof = (r.groupBy("signup_type__n", "product__n", "month_offset")
+    prof = (r.groupBy("signup_type__n", "product__n", "channel__n", "month_offset")
             .agg(F.avg(F.when(F.col("retention") > 0, F.col("retention"))).alias("avg_retention")))
-    prof = prof.withColumn("channel__n", F.lit(channel.strip().lower()))
     return relabel(prof, rows, "signup_type", "product", "channel") \
         .select("signup_type", "product", "channel", "month_offset", "avg_retention")
