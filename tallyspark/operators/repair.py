@@ -61,15 +61,28 @@ def zero_revenue_while_churned(panel: DataFrame) -> DataFrame:
     the row's month and the latest resubscription up to and including it.
     The row is inside a churn spell when the cancellation exists and no
     resubscription follows it.
+
+    The window runs over one row per (customer, month) carrying whether any
+    row of that month cancels or resubscribes, so a customer's window input
+    is bounded by the number of months however many raw rows the customer
+    has; the spell flag is then joined back to the rows.
     """
+    months = panel.groupBy("customer_id", "month_of").agg(
+        F.max((F.col("net_attrition") == -1).cast("int")).alias("_cancel"),
+        F.max((F.col("net_attrition") == 1).cast("int")).alias("_resub"))
     m = month_index("month_of")
     by_customer = Window.partitionBy("customer_id").orderBy(m)
     before = by_customer.rangeBetween(Window.unboundedPreceding, -1)
     upto = by_customer.rangeBetween(Window.unboundedPreceding, 0)
-    last_cancel = F.max(F.when(F.col("net_attrition") == -1, m)).over(before)
-    last_resub = F.max(F.when(F.col("net_attrition") == 1, m)).over(upto)
+    last_cancel = F.max(F.when(F.col("_cancel") == 1, m)).over(before)
+    last_resub = F.max(F.when(F.col("_resub") == 1, m)).over(upto)
     churned = last_cancel.isNotNull() & (last_resub.isNull() | (last_resub <= last_cancel))
-    return panel.withColumn("revenue", F.when(churned, F.lit(0.0)).otherwise(F.col("revenue"))).select(*PANEL_COLUMNS)
+    spells = months.select(F.col("customer_id").alias("_cid"), F.col("month_of").alias("_month"),
+                           churned.alias("_churned"))
+    on = panel["customer_id"].eqNullSafe(spells["_cid"]) & panel["month_of"].eqNullSafe(spells["_month"])
+    return (panel.join(spells, on, "left")
+            .withColumn("revenue", F.when(F.col("_churned"), F.lit(0.0)).otherwise(F.col("revenue")))
+            .select(*PANEL_COLUMNS))
 
 
 def full_repair(panel: DataFrame) -> DataFrame:
