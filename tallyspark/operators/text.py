@@ -71,10 +71,11 @@ def phrase_occurrences(corpus: DataFrame, stop_words: Sequence[str] | None = Non
     position), word, phrase_len.  Phrases are maximal runs of words not in
     the stop list.
     """
-    stops = F.array(*[F.lit(w) for w in (stop_words if stop_words is not None else default_stop_words())])
+    stops = list(stop_words if stop_words is not None else default_stop_words())
     words = (corpus.select("post_id", "body").repartition("post_id")
              .select("post_id", F.posexplode(_words(F.col("body"))).alias("pos", "word")))
-    tagged = words.withColumn("_stop", F.array_contains(stops, F.col("word")))
+    # isin over literals becomes a hash-set lookup (InSet), not a scan of the list per word
+    tagged = words.withColumn("_stop", F.col("word").isin(stops))
     by_pos = Window.partitionBy("post_id").orderBy("pos")
     runs = tagged.withColumn("phrase_no", F.sum(F.col("_stop").cast("int")).over(by_pos)).where(~F.col("_stop"))
     by_phrase = Window.partitionBy("post_id", "phrase_no")
@@ -96,12 +97,11 @@ def rake_phrases(corpus: DataFrame, stop_words: Sequence[str] | None = None) ->
 def rake_clean_tokens(corpus: DataFrame, stop_words: Sequence[str] | None = None, min_score: float = 5.0) -> DataFrame:
     """Tokens of each post's phrases scoring above ``min_score``, best first, digits removed."""
     stops = list(stop_words if stop_words is not None else default_stop_words())
-    stop_arr = F.array(*[F.lit(w) for w in stops])
     phrases = rake_phrases(corpus, stops).where(F.col("score") > min_score)
     ordered = phrases.groupBy("post_id").agg(F.array_sort(F.collect_list(
         F.struct((-F.col("score")).alias("k"), F.col("first_pos").alias("p"), F.col("phrase").alias("ph")))).alias("_ph"))
     words = F.flatten(F.transform(F.col("_ph"), lambda s: F.split(s["ph"], " ")))
-    no_stop = F.filter(words, lambda w: ~F.array_contains(stop_arr, w))
+    no_stop = F.filter(words, lambda w: ~w.isin(stops))
     no_digit = F.transform(no_stop, lambda w: F.regexp_replace(w, r"\p{Nd}", ""))
     tokens = ordered.select("post_id", F.filter(no_digit, lambda w: w != "").alias("tokens"))
     return (corpus.select("post_id").join(tokens, "post_id", "left")
