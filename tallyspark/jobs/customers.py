@@ -26,14 +26,14 @@ def customer_orders_ingest(spark, data_dir):
     """Typed, de-duplicated orders stored as ``customer_orders_clean``; rejects quarantined."""
     raw = load_orders(spark, data_dir)
     accepted, rejected = customers.split_ingest(raw)
-    stored = replace_table(accepted, "customer_orders_clean")
-    quarantine = replace_table(rejected, "customer_orders_quarantine")
+    stored = replace_table(accepted, "customer_orders_clean", data_dir)
+    quarantine = replace_table(rejected, "customer_orders_quarantine", data_dir)
     dup = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
     report = dup.agg(F.sum("_n").alias("read"), F.sum(F.col("_n") - 1).alias("repeated")).select(
         F.lit("customer_orders").alias("table_name"), F.col("read").cast("bigint"), F.col("repeated").cast("bigint"),
         F.lit(quarantine.count()).cast("bigint").alias("rejected"),
         F.lit(stored.count()).cast("bigint").alias("written"))
-    replace_table(report, "customer_orders_load_report")
+    replace_table(report, "customer_orders_load_report", data_dir)
     return stored
 
 
@@ -43,7 +43,7 @@ def gender_consistency_check(spark, data_dir):
     violations = out.count()
     check = spark.range(1).select(F.lit("gender_consistency").alias("check_name"),
                                   F.lit(violations > 0).alias("failed"), F.lit(violations).cast("bigint").alias("violations"))
-    replace_table(check, "gender_consistency_result")
+    replace_table(check, "gender_consistency_result", data_dir)
     if violations:
         log.warning("gender consistency check failed: %d customers carry more than one gender", violations)
     return out

@@ -29,7 +29,7 @@ def _model_dir(spark, data_dir, name: str) -> str:
 
 
 def news_corpus_load(spark, data_dir):
-    return replace_table(_corpus(spark, data_dir), CORPUS_TABLE)
+    return replace_table(_corpus(spark, data_dir), CORPUS_TABLE, data_dir)
 
 
 def rake_phrases(spark, data_dir):
@@ -44,8 +44,8 @@ def rake_clean_text(spark, data_dir):
 def _tokens(spark, data_dir):
     """The loaded corpus and its cleaned tokens, stored as working tables so that
     later steps read them instead of re-running the text pipeline."""
-    corpus = replace_table(_corpus(spark, data_dir), CORPUS_TABLE)
-    return corpus, replace_table(text.rake_clean_tokens(corpus), TOKENS_TABLE)
+    corpus = replace_table(_corpus(spark, data_dir), CORPUS_TABLE, data_dir)
+    return corpus, replace_table(text.rake_clean_tokens(corpus), TOKENS_TABLE, data_dir)
 
 
 def _train_tokens(corpus, tokens):
@@ -105,7 +105,7 @@ def _labelled_tokens(spark, data_dir):
 def _classify(spark, data_dir, docs: DataFrame) -> DataFrame:
     """Train on the training posts, save and reload the model, store test-post predictions."""
     model = models.train_classifier(docs.where(F.col("split") == "train"), _model_dir(spark, data_dir, "topic_classifier"))
-    return replace_table(models.predict(model, docs.where(F.col("split") == "test")), PREDICTIONS_TABLE)
+    return replace_table(models.predict(model, docs.where(F.col("split") == "test")), PREDICTIONS_TABLE, data_dir)
 
 
 def topic_classifier(spark, data_dir):

@@ -190,12 +190,12 @@ def approx_monthly_distinct_customers(spark, data_dir):
 
 def panel_snapshot(spark, data_dir, table: str = WORKING_TABLE):
     """Copy the raw panel into the working table (replacing an earlier copy); the source is only read."""
-    return replace_table(load_panel(spark, data_dir), table)
+    return replace_table(load_panel(spark, data_dir), table, data_dir)
 
 
 def impute_zero_revenue(spark, data_dir):
     working = panel_snapshot(spark, data_dir, f"{IMPUTED_TABLE}_source")
-    return replace_table(repair.impute_zero_revenue(working), IMPUTED_TABLE)
+    return replace_table(repair.impute_zero_revenue(working), IMPUTED_TABLE, data_dir)
 
 
 def repair_open_flag(spark, data_dir):
@@ -213,4 +213,4 @@ def zero_revenue_while_churned(spark, data_dir):
 def panel_full_repair(spark, data_dir):
     """All repairs in order; the cleaned panel is stored for later reports."""
     working = panel_snapshot(spark, data_dir, f"{CLEAN_TABLE}_source")
-    return replace_table(repair.full_repair(working), CLEAN_TABLE)
+    return replace_table(repair.full_repair(working), CLEAN_TABLE, data_dir)

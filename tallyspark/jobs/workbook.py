@@ -27,14 +27,14 @@ def order_workbook_load(spark: SparkSession, data_dir: str) -> DataFrame:
     orders_raw, users_raw, bridge_raw = _sheets(spark, data_dir)
     orders, orders_rej = commerce.load_orders(orders_raw)
     users, users_rej = commerce.load_users(users_raw)
-    stored_orders = replace_table(orders, "orders")
-    stored_users = replace_table(users, "users")
-    stored_bridge = replace_table(commerce.load_bridge(bridge_raw), "user_orders")
+    stored_orders = replace_table(orders, "orders", data_dir)
+    stored_users = replace_table(users, "users", data_dir)
+    stored_bridge = replace_table(commerce.load_bridge(bridge_raw), "user_orders", data_dir)
     quarantine = (orders_rej.select(F.lit("order_sheet").alias("sheet"), F.col("order_id").alias("key"), "reason",
                                     F.to_json(F.struct(*orders_raw.columns)).alias("row"))
                   .unionByName(users_rej.select(F.lit("user_sheet").alias("sheet"), F.col("user_id").alias("key"),
                                                 "reason", F.to_json(F.struct(*users_raw.columns)).alias("row"))))
-    stored_q = replace_table(quarantine, "workbook_quarantine")
+    stored_q = replace_table(quarantine, "workbook_quarantine", data_dir)
     read_counts = (orders_raw.select(F.lit("order_sheet").alias("sheet"))
                    .unionByName(users_raw.select(F.lit("user_sheet").alias("sheet")))
                    .unionByName(bridge_raw.select(F.lit("user_order_sheet").alias("sheet")))
@@ -44,7 +44,7 @@ def order_workbook_load(spark: SparkSession, data_dir: str) -> DataFrame:
               .unionByName(stored_bridge.select(F.lit("user_order_sheet").alias("sheet")))
               .groupBy("sheet").agg(F.count(F.lit(1)).alias("rows")).withColumn("measure", F.lit("loaded")))
     rejected = stored_q.groupBy("sheet").agg(F.count(F.lit(1)).alias("rows")).withColumn("measure", F.lit("rejected"))
-    replace_table(read_counts.unionByName(loaded).unionByName(rejected), "workbook_load_report")
+    replace_table(read_counts.unionByName(loaded).unionByName(rejected), "workbook_load_report", data_dir)
     return stored_orders
 
 
@@ -76,7 +76,7 @@ def conversion_within_30_days(spark, data_dir):
 
 def order_user_fact(spark, data_dir):
     orders, users, bridge, _ = _model(spark, data_dir)
-    return replace_table(commerce.order_user_fact(orders, users, bridge), "order_user_fact")
+    return replace_table(commerce.order_user_fact(orders, users, bridge), "order_user_fact", data_dir)
 
 
 def link_integrity_report(spark, data_dir):

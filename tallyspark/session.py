@@ -32,4 +32,5 @@ def state_path(spark: SparkSession, *parts: str) -> str:
 
 def source_tag(path: str) -> str:
     """Short stable tag of an input location, so state of different inputs never mixes."""
-    return hashlib.sha1(os.path.abspath(path).encode()).hexdigest()[:12]
+    key = path if "://" in path else os.path.abspath(path)
+    return hashlib.sha1(key.rstrip("/").encode()).hexdigest()[:12]

@@ -4,15 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyspark.session import state_path
+from tallyspark.session import source_tag, state_path
 
 
-def table_location(spark: SparkSession, name: str) -> str:
-    """Folder of working table ``name`` under the shared checkpoint root."""
-    return state_path(spark, "tables", name)
+def table_location(spark: SparkSession, name: str, source: str | None = None) -> str:
+    """Folder of working table ``name`` under the shared checkpoint root.
+
+    With ``source`` (the input folder the table was derived from) the table
+    sits in a sub-folder tagged by that input, so tables built from
+    different inputs never overwrite each other.
+    """
+    parts = ("tables", source_tag(source), name) if source else ("tables", name)
+    return state_path(spark, *parts)
 
 
-def replace_table(df: DataFrame, name: str) -> DataFrame:
+def replace_table(df: DataFrame, name: str, source: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet table ``name`` (overwrite) and return the stored table.
 
     The table lives under ``spark.checkpoint.dir``, the shared folder every
@@ -23,7 +29,7 @@ def replace_table(df: DataFrame, name: str) -> DataFrame:
     re-reads them.
     """
     spark = df.sparkSession
-    path = table_location(spark, name)
+    path = table_location(spark, name, source)
     df.write.mode("overwrite").parquet(path)
     stored = spark.read.parquet(path)
     stored.createOrReplaceTempView(name)
