@@ -220,3 +220,25 @@ def test_approx_quantiles_within_rank_error(values):
         hi = np.searchsorted(v, r["value_at"], "right")
         target = r["pct"] / 100.0 * n
         assert lo - 1 - n / 10000 <= target <= hi + 1 + n / 10000
+
+
+def test_kde_with_hot_group_and_null_keys_matches_direct_sum(spark):
+    rng = np.random.default_rng(11)
+    hot = np.round(rng.normal(100.0, 15.0, 3000), 2)  # one group holds most rows
+    rows = [("hot", float(v)) for v in hot] + [("hot", float(v)) for v in hot[:500]]  # repeated values
+    rows += [("small", 1.0), ("small", 3.0), ("small", 3.0)]
+    rows += [("flat", 5.0), ("flat", 5.0)]  # s = 0: no curve
+    rows += [(None, 7.0), (None, 9.0), ("small", None)]  # null keys and values are ignored
+    df = spark.createDataFrame(rows, "grp string, value double").repartition(7)
+    curves = kde_curves(df, "value", ["grp"], points=40).toPandas()
+    assert set(curves["grp"]) == {"hot", "small"}
+    kept = pd.DataFrame([r for r in rows if r[0] is not None and r[1] is not None], columns=["grp", "value"])
+    for g in ("hot", "small"):
+        v = kept.loc[kept.grp == g, "value"].to_numpy()
+        c = curves[curves.grp == g].sort_values("point_index")
+        h = v.std(ddof=1) * len(v) ** -0.2
+        r = v.max() - v.min()
+        grid = np.linspace(v.min() - r / 2, v.max() + r / 2, 40)
+        dens = np.exp(-0.5 * ((grid[:, None] - v[None, :]) / h) ** 2).sum(axis=1) / (len(v) * h * math.sqrt(2 * math.pi))
+        assert c["point_index"].tolist() == list(range(40))
+        np.testing.assert_allclose(c["density"].to_numpy(), dens, rtol=1e-9)
