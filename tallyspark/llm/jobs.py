@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import bpe, mixing, quality, repeats, secret_scan, simhash, token_tree, vectors
+from tallyspark.llm import bpe, mixing, ngram_model, quality, repeats, secret_scan, simhash, token_tree, vectors
 
 
 def documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -63,6 +63,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.mix_sources(docs, max_repeats=4.0).drop("text")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unigram and n-gram model scores of all documents, learnt from nine tenths of them."""
+    return ngram_model.held_out_scores(documents(spark, data_dir, "doc_id", "text")).drop("text").select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token ids of each document and the text decoded from them, as digests."""
     path = tokenizer_file("byte_bpe_50k.json")
