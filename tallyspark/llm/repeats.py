@@ -115,11 +115,13 @@ def next_ranks(size: int):
 def settle(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Runs that repeat as a whole, and one of each kind of run whose shared bytes repeat in another run."""
     same = (F.min("whole_1") == F.max("whole_1")) & (F.min("whole_2") == F.max("whole_2"))
-    ranks = nodes.groupBy("rank").agg(F.count(F.lit(1)).alias("n"), same.alias("same")).where("n > 1").drop("n")
+    # Stored first, so that Spark can split the runs of a very common rank between tasks when it joins.
+    ranks = stored(nodes.groupBy("rank").agg(F.count(F.lit(1)).alias("n"), same.alias("same")).where("n > 1").drop("n"), "ranks")
     repeated = stored(nodes.join(ranks, "rank"), "repeated-runs")
     mixed = repeated.where("NOT same")
     key = ["rank", "whole_1", "whole_2"]
-    kinds = mixed.groupBy(*key).agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("text_key", "anchor", "low", "high")).alias("one"))
+    kinds = stored(mixed.groupBy(*key).agg(F.count(F.lit(1)).alias("n"),
+                                           F.min(F.struct("text_key", "anchor", "low", "high")).alias("one")), "run-kinds")
     again = mixed.join(kinds.where("n > 1").select(*key), key, "left_semi")
     whole = repeated.where("same").select("text_key", "low", "high").unionByName(again.select("text_key", "low", "high"))
     return whole, kinds.select("one.*")
