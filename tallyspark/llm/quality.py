@@ -27,7 +27,7 @@ RULES: dict[str, str] = {
     "too_short": "n_words < 50",
     "repeated_windows": "100 * n_repeat_words > 50 * n_words",
     "symbols": "10 * n_symbols > n_words",
-    "repeated_lines": "10 * n_dup_lines > 3 * n_lines",
+    "repeated_lines": "2 * n_dup_lines > n_lines",
     "word_length": "word_chars < 2 * n_words OR word_chars > 20 * n_words",
     "shouting": "10 * n_shouted > 3 * n_words",
 }
