@@ -27,7 +27,7 @@ PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}
 CUTS = re.compile(r"(?<=\S) (?=\S)")
 LAST = float("inf")
 #: Distinct words that a worker remembers; beyond it the memory starts anew.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 
 
 def byte_letters() -> list[str]:
