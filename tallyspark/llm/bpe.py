@@ -26,8 +26,8 @@ PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}
 #: A piece always starts at a single space between two other characters, so texts can be cut there first.
 CUTS = re.compile(r"(?<=\S) (?=\S)")
 LAST = float("inf")
-#: Distinct words that a worker remembers; beyond it the memory starts anew.
-REMEMBERED = 200_000
+#: Distinct words that a worker remembers, and twice as many pieces; beyond it that memory starts anew.
+REMEMBERED = 300_000
 
 
 def byte_letters() -> list[str]:
@@ -135,10 +135,12 @@ class BytePairCodec:
                     self.pieces[piece] = part
             ids += part
         if len(word) <= 64:
+            if len(self.words) >= REMEMBERED:
+                self.words.clear()
             self.words[word] = ids
-            if len(self.words) + len(self.pieces) > 2 * REMEMBERED:
-                for memory in (self.words, self.pieces, self.compatible):
-                    memory.clear()
+            if len(self.pieces) >= 2 * REMEMBERED:
+                self.pieces.clear()
+                self.compatible.clear()
         return ids
 
     def encode(self, text: str | None) -> bytes:
@@ -190,3 +192,14 @@ def decode_tokens(encoded: DataFrame, tokenizer_path: str, name: str = "decoded"
     """``encoded`` with column ``name``: the text of its ``token_ids``, special tokens included."""
     spec = read_tokenizer(tokenizer_path)
     return add_columns(encoded, ["token_ids"], f"{name} string", lambda ids: ([*map(codec(spec).decode, ids)],))
+
+
+def round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """``docs`` with ``token_ids`` and, decoded from them, ``decoded``, in one pass."""
+    spec = read_tokenizer(tokenizer_path)
+
+    def both(texts):
+        ids = [*map(codec(spec).encode, texts)]
+        return ids, [*map(codec(spec).decode, ids)]
+
+    return add_columns(docs, ["text"], "token_ids binary, decoded string", both)

@@ -71,9 +71,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token ids of each document and the text decoded from them, as digests."""
-    path = tokenizer_file("byte_bpe_50k.json")
-    encoded = bpe.encode_texts(documents(spark, data_dir, "doc_id", "text"), path).drop("text")
-    return bpe.decode_tokens(encoded, path).select(
+    done = bpe.round_trip(documents(spark, data_dir, "doc_id", "text"), tokenizer_file("byte_bpe_50k.json"))
+    return done.select(
         "doc_id", (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

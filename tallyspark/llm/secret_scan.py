@@ -16,7 +16,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.llm.columns import add_columns, beside
+from tallyspark.llm.columns import add_columns, quoted
 
 #: Split pattern that belongs to the byte-level rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -100,12 +100,14 @@ def redactions(secrets: str, mark: str):
     return F.transform(runs, lambda r: F.struct(r["start"].alias("start"), r["end"].alias("end"), F.lit(mark).alias("text")))
 
 
-def replaced(text: str | None, edits: list[dict]) -> str | None:
-    """``text`` after edits that are in order and don't overlap."""
-    if not text or not edits:
-        return text
-    ends = [0, *[e["end"] for e in edits]]
-    return "".join([text[a:e["start"]] + e["text"] for a, e in zip(ends, edits)]) + text[ends[-1]:]
+def redact(text: str | None, encoding: tiktoken.Encoding, mark: str) -> str | None:
+    """``text`` with each run of overlapping secrets replaced by one ``mark``."""
+    out, at = [], 0
+    for start, end, _ in find_secrets(text, encoding):
+        if start >= at:
+            out += [text[at:start], mark]
+        at = max(at, end)
+    return "".join([*out, text[at:]]) if out else text
 
 
 def redact_secrets(docs: DataFrame, ranks_path: str, mark: str = "[SECRET]") -> DataFrame:
@@ -113,12 +115,8 @@ def redact_secrets(docs: DataFrame, ranks_path: str, mark: str = "[SECRET]") ->
 
     Every row stays.  A null text stays null and keeps its ``n_chars``.
     """
-    def work(d: DataFrame) -> DataFrame:
-        found = scan_secrets(d, ranks_path).withColumn("secrets", redactions("secrets", mark))
-        done = add_columns(found, ["text", "secrets"], "text string",
-                           lambda texts, edits: ([replaced(t, e) for t, e in zip(texts, edits)],))
-        if "n_chars" in d.columns:
-            done = done.withColumn("n_chars", F.coalesce(F.length("text").cast(d.schema["n_chars"].dataType), "n_chars"))
-        return done
-
-    return beside(docs, ["secrets"], work)
+    ranks = read_ranks(ranks_path)
+    done = add_columns(docs, ["text"], "text string", lambda texts: ([redact(t, tokenizer(ranks), mark) for t in texts],))
+    if "n_chars" in docs.columns:
+        done = done.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))
+    return done.select(*[quoted(c) for c in docs.columns])
