@@ -115,3 +115,7 @@ def value_density_by_gender(spark, data_dir):
 
 def approx_value_quantiles(spark, data_dir):
     return stats.approx_quantiles(_distinct(spark, data_dir), "value", "gender")
+
+
+def customer_interorder_gaps(spark, data_dir):
+    return customers.interorder_gaps(read_table(spark, data_dir, "customer_orders"))

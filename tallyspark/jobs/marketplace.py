@@ -94,3 +94,7 @@ def rate_suggestions(spark, data_dir):
 
 def hot_tasker_share(spark, data_dir, k: int = 10):
     return market.hot_taskers(market.tasker_stats(load_impressions(spark, data_dir)), k)
+
+
+def tasker_rate_band_conversion(spark, data_dir):
+    return market.rate_band_conversion(load_impressions(spark, data_dir))

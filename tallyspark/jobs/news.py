@@ -130,3 +130,8 @@ def training_history(spark, data_dir, rounds: int = 8):
     train = docs.join(parts.where(F.col("part") == "train").select("post_id"), "post_id", "left_semi")
     val = docs.join(parts.where(F.col("part") == "validation").select("post_id"), "post_id", "left_semi")
     return models.training_history(train, val, rounds)
+
+
+def topic_confusion_matrix(spark, data_dir):
+    corpus, docs = _labelled_tokens(spark, data_dir)
+    return models.confusion_matrix(_classify(spark, data_dir, docs), corpus.select("label", "topic").distinct())

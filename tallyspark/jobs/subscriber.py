@@ -214,3 +214,11 @@ def panel_full_repair(spark, data_dir):
     """All repairs in order; the cleaned panel is stored for later reports."""
     working = panel_snapshot(spark, data_dir, f"{CLEAN_TABLE}_source")
     return replace_table(repair.full_repair(working), CLEAN_TABLE, data_dir)
+
+
+def churn_reason_mix(spark, data_dir):
+    return panel.churn_reason_mix(load_panel(spark, data_dir))
+
+
+def cohort_revenue_retention(spark, data_dir):
+    return cohort.cohort_revenue_retention(load_panel(spark, data_dir))

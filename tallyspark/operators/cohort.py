@@ -87,3 +87,20 @@ def segment_retention_profile(panel: DataFrame, channel: str = "Inside Sales", h
             .agg(F.avg(F.when(F.col("retention") > 0, F.col("retention"))).alias("avg_retention")))
     return relabel(prof, rows, "signup_type", "product", "channel") \
         .select("signup_type", "product", "channel", "month_offset", "avg_retention")
+
+
+def cohort_revenue_retention(panel: DataFrame, horizon: int = 23) -> DataFrame:
+    """Revenue of each signup cohort by months since signup, and its share of the first month's.
+
+    Months after the newest month in the panel are left out; they are not losses.
+    """
+    offset = (F.year("month_of") - F.year("subscription_month")) * 12 + F.month("month_of") - F.month("subscription_month")
+    sums = panel.groupBy("subscription_month", offset.alias("month_offset")).agg(F.sum("revenue").alias("revenue"))
+    seen = F.least(F.lit(horizon), F.floor(F.months_between(
+        F.trunc(panel.agg(F.max("month_of")).scalar(), "month"), F.trunc("subscription_month", "month"))).cast("int"))
+    grid = (sums.select("subscription_month").distinct().withColumn("_last", seen).where("_last >= 0")
+            .select("subscription_month", F.explode(F.sequence(F.lit(0), "_last")).alias("month_offset")))
+    first = sums.where("month_offset = 0").select("subscription_month", F.col("revenue").alias("_first"))
+    return (grid.join(sums, ["subscription_month", "month_offset"], "left").join(first, "subscription_month", "left")
+            .select("subscription_month", "month_offset", F.coalesce("revenue", F.lit(0.0)).alias("revenue"),
+                    F.try_divide(F.coalesce("revenue", F.lit(0.0)), "_first").alias("revenue_retention")))

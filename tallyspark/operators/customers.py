@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.dates import week_label
@@ -60,3 +60,29 @@ def weekly_orders(orders: DataFrame) -> DataFrame:
     spine = span.where(F.col("lo").isNotNull()).select(
         F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 7 DAYS"))).alias("plot_date"))
     return spine.join(counts, "plot_date", "left").select("plot_date", F.coalesce("num_orders", F.lit(0)).alias("num_orders"))
+
+
+def interorder_gaps(orders: DataFrame) -> DataFrame:
+    """Days between consecutive orders of each customer; repeated rows count once.
+
+    Orders are first counted by date, so a customer's window holds one row per
+    day at most; several orders on a day are gaps of 0.
+    """
+    days = (orders.distinct().groupBy("customer_id", F.to_date("order_ts").alias("day"))
+            .agg(F.count(F.lit(1)).alias("n"), F.max("gender").alias("gender")))
+    dated = F.col("day").isNotNull()
+    following = F.lead("day").over(Window.partitionBy("customer_id").orderBy("day"))
+    days = days.withColumn("next_gap", F.when(dated, F.date_diff(following, "day")))
+    parts = days.select("customer_id", "gender", "day", F.inline(F.array(
+        F.struct(F.col("n").alias("orders"), F.when(dated & (F.col("n") > 1), F.lit(0)).alias("gap"), (F.col("n") - 1).alias("times")),
+        F.struct(F.lit(0).cast("long").alias("orders"), F.col("next_gap").alias("gap"), F.lit(1).cast("long").alias("times")))))
+    gap, times = F.col("gap").cast("long"), F.when(F.col("gap").isNotNull(), F.col("times"))
+    sums = parts.groupBy("customer_id").agg(
+        F.max("gender").alias("gender"), F.sum("orders").alias("order_count"), F.min("gap").alias("min_gap"),
+        F.percentile("gap", F.lit(0.5), F.col("times")).alias("median_gap"), F.max("gap").alias("max_gap"),
+        F.sum(times).alias("g"), F.sum(gap * times).alias("s"), F.sum(gap * gap * times).alias("q"), F.max("day").alias("last"))
+    g, s, q = F.col("g").cast("double"), F.col("s").cast("double"), F.col("q").cast("double")
+    latest = orders.agg(F.to_date(F.max("order_ts"))).scalar()
+    return sums.select("customer_id", "gender", "order_count", "min_gap", "median_gap", (s / g).alias("mean_gap"), "max_gap",
+                       F.sqrt(F.try_divide(g * q - s * s, g * (g - 1))).alias("std_gap"),
+                       F.date_diff(latest, "last").alias("days_since_last"))

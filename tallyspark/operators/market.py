@@ -178,3 +178,14 @@ def rate_suggestions(imp: DataFrame, coefficients: DataFrame | None = None, cuto
                                F.col("position") / F.col("hourly_rate")).alias("s")).scalar()
         out = out.withColumn("rate_step_per_place", step)
     return out
+
+
+def rate_band_conversion(imp: DataFrame, width: float = 5.0) -> DataFrame:
+    """Hire rate by category and band of the hourly rate shown; repeated rows count once."""
+    low = (F.floor(F.col("hourly_rate") / width) * width).cast("double")
+    per_tasker = (imp.where(F.col("hourly_rate").isNotNull()).distinct()
+                  .groupBy("category", low.alias("band_low"), "tasker_id")
+                  .agg(F.count(F.lit(1)).alias("shown"), F.sum("hired").alias("hires")))
+    return (per_tasker.groupBy("category", "band_low")
+            .agg(F.sum("shown").alias("shown"), F.count("tasker_id").alias("taskers"), F.sum("hires").alias("hires"))
+            .withColumn("hire_rate", F.col("hires") / F.col("shown")))

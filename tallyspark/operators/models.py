@@ -22,22 +22,23 @@ VECTOR_SIZE = 200
 
 def word2vec(vector_size: int = VECTOR_SIZE, window: int = 5, min_count: int = 5, passes: int = 2,
              seed: int = 42, input_col: str = "tokens", output_col: str = "doc_vector",
-             partitions: int | None = None) -> Word2Vec:
-    """Skip-gram Word2Vec; training is split over ``partitions`` tasks (default: the cluster's parallelism).
+             partitions: int = 8, longest: int = 1 << 20) -> Word2Vec:
+    """Skip-gram Word2Vec, trained in ``partitions`` parts.
 
-    Sentences are the whole token list of a post: no post is cut into pieces.
+    The number of parts is fixed because the vectors depend on it.  ``longest``
+    is the number of tokens of the longest post: longer ones would be cut.
     """
-    if partitions is None:
-        from pyspark.sql import SparkSession
-        active = SparkSession.getActiveSession()
-        partitions = active.sparkContext.defaultParallelism if active is not None else 1
     return Word2Vec(vectorSize=vector_size, windowSize=window, minCount=min_count, maxIter=passes, seed=seed,
-                    inputCol=input_col, outputCol=output_col, maxSentenceLength=1 << 20, numPartitions=partitions)
+                    inputCol=input_col, outputCol=output_col, maxSentenceLength=longest, numPartitions=partitions)
+
+
+def longest_post(posts: DataFrame) -> int:
+    return max(1, posts.agg(F.max(F.size("tokens"))).first()[0] or 1)
 
 
 def train_word_vectors(train_tokens: DataFrame, model_path: str, **params) -> Word2VecModel:
     """Fit, save (replacing an earlier model) and reload the word model."""
-    model = word2vec(**params).fit(train_tokens)
+    model = word2vec(longest=longest_post(train_tokens), **params).fit(train_tokens)
     model.write().overwrite().save(model_path)
     return Word2VecModel.load(model_path)
 
@@ -57,10 +58,10 @@ def embedding_matrix(vocab: DataFrame, vectors: DataFrame, vector_size: int = VE
 
 
 def classifier_pipeline(num_features: int = 1 << 14, vector_size: int = VECTOR_SIZE, reg: float = 0.001,
-                        max_iter: int = 30, seed: int = 42) -> Pipeline:
+                        max_iter: int = 30, seed: int = 42, longest: int = 1 << 20) -> Pipeline:
     tf = HashingTF(inputCol="tokens", outputCol="_tf", numFeatures=num_features)
     idf = IDF(inputCol="_tf", outputCol="_tfidf", minDocFreq=1)
-    w2v = word2vec(vector_size=vector_size, seed=seed, output_col="_w2v")
+    w2v = word2vec(vector_size=vector_size, seed=seed, output_col="_w2v", longest=longest)
     feats = VectorAssembler(inputCols=["_tfidf", "_w2v"], outputCol="features")
     lr = LogisticRegression(family="multinomial", featuresCol="features", labelCol="label_d",
                             regParam=reg, elasticNetParam=0.0, maxIter=max_iter)
@@ -73,7 +74,7 @@ def _labelled(df: DataFrame) -> DataFrame:
 
 def train_classifier(train: DataFrame, model_path: str, **params) -> PipelineModel:
     """Fit on the training posts, save (replacing) and reload the pipeline."""
-    model = classifier_pipeline(**params).fit(_labelled(train))
+    model = classifier_pipeline(longest=longest_post(train), **params).fit(_labelled(train))
     model.write().overwrite().save(model_path)
     return PipelineModel.load(model_path)
 
@@ -119,7 +120,7 @@ def tune_classifier(train: DataFrame, model_path: str, folds: int = 2, paralleli
 
     Returns one row per setting: reg_param, mean F1 over folds, and whether it was chosen.
     """
-    pipe = classifier_pipeline(seed=seed, max_iter=20)
+    pipe = classifier_pipeline(seed=seed, max_iter=20, longest=longest_post(train))
     lr = pipe.getStages()[-1]
     grid = ParamGridBuilder().addGrid(lr.regParam, list(regs)).build()
     ev = MulticlassClassificationEvaluator(labelCol="label_d", predictionCol="prediction", metricName="f1")
@@ -139,7 +140,7 @@ def training_history(train: DataFrame, validation: DataFrame, rounds: int = 8, *
     Round r is the model after r optimiser iterations, fitted on the
     executors; feature stages are fitted once and shared by every round.
     """
-    pipe = classifier_pipeline(**params)
+    pipe = classifier_pipeline(longest=longest_post(train), **params)
     stages = pipe.getStages()
     feat_model = Pipeline(stages=stages[:-1]).fit(_labelled(train))
     tr = feat_model.transform(_labelled(train)).select("features", "label_d").cache()
@@ -157,3 +158,17 @@ def training_history(train: DataFrame, validation: DataFrame, rounds: int = 8, *
                         F.avg("hit").alias("accuracy"))
             out = row if out is None else out.unionByName(row)
     return out
+
+
+def confusion_matrix(pred: DataFrame, names: DataFrame) -> DataFrame:
+    """Posts for every pair of true and predicted label, pairs that never occur included.
+
+    ``names`` has one (label, topic) row per label; the list of labels is small by nature.
+    """
+    counts = pred.groupBy("label", "prediction").agg(F.count(F.lit(1)).alias("posts"))
+    support = pred.groupBy("label").agg(F.count(F.lit(1)).alias("support"))
+    targets = names.agg(F.collect_list(F.struct(F.col("label").alias("prediction"), F.col("topic").alias("predicted_topic")))).scalar()
+    pairs = names.select("label", "topic", F.inline(targets))
+    return (pairs.join(counts, ["label", "prediction"], "left").join(support, "label", "left")
+            .na.fill(0, ["posts", "support"]).withColumn("share", F.try_divide("posts", "support"))
+            .select("label", "prediction", "topic", "predicted_topic", "posts", "support", "share"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.dates import month_offset
@@ -335,22 +335,40 @@ def avg_revenue_by(panel: DataFrame, dims: Sequence[str], signup_types: Sequence
     return relabel(agg, rows, *text).select(*dims, "avg_revenue")
 
 
-def approx_monthly_distinct_customers(panel: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
-    """Sketch-based distinct open and paying customers per month.
+def approx_monthly_distinct_customers(panel: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Distinct open and paying customers per month, by sketches.
 
-    HyperLogLog++ sketches merge map-side, so the plan never shuffles
-    customer ids; months whose estimate is small are recounted exactly from
-    their own rows (few by definition).
+    Sketches merge map-side, so the plan never shuffles customer ids.  A
+    sketch of 2^14 slots is off by about 0.8 %, and it lists its members
+    singly while there are few, so small counts are exact.
     """
-    open_id = F.when(F.col("open_subscriber") == 1, F.col("customer_id"))
-    pay_id = F.when(paying(), F.col("customer_id"))
-    est = panel.groupBy("month_of").agg(F.approx_count_distinct(open_id, rsd).alias("open_est"),
-                                        F.approx_count_distinct(pay_id, rsd).alias("pay_est"))
-    small = est.where((F.col("open_est") < exact_below) | (F.col("pay_est") < exact_below)).select("month_of")
-    exact = (panel.join(small, "month_of", "left_semi").groupBy("month_of")
-             .agg(F.count_distinct(open_id).alias("open_x"), F.count_distinct(pay_id).alias("pay_x")))
-    out = est.join(exact, "month_of", "left")
-    return out.select(
-        "month_of",
-        F.when(F.col("open_x") < exact_below, F.col("open_x")).otherwise(F.col("open_est")).cast("bigint").alias("open_customers"),
-        F.when(F.col("pay_x") < exact_below, F.col("pay_x")).otherwise(F.col("pay_est")).cast("bigint").alias("paying_customers"))
+    def estimate(active):
+        customers = F.when(active, F.col("customer_id"))
+        return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(customers, lg_k)), F.lit(0)).cast("bigint")
+
+    return panel.groupBy("month_of").agg(estimate(F.col("open_subscriber") == 1).alias("open_customers"),
+                                         estimate(paying()).alias("paying_customers"))
+
+
+def churn_reason_mix(panel: DataFrame) -> DataFrame:
+    """Churned months by the product and channel of the month before, beside the open months by their own.
+
+    The window runs over one row per customer and month.
+    """
+    months = with_norm(panel, "product", "channel").groupBy("customer_id", "month_of").agg(
+        F.min("product__n").alias("p"), F.min("channel__n").alias("c"),
+        F.max((F.col("net_attrition") == -1).cast("int")).alias("churned"),
+        F.max((F.col("open_subscriber") == 1).cast("int")).alias("open"))
+    before = F.lag(F.struct("month_of", "p", "c")).over(Window.partitionBy("customer_id").orderBy("month_of"))
+    months = months.withColumn("before", before)
+    last = F.when(F.col("before.month_of") == F.add_months("month_of", -1), F.col("before"))
+    counted = months.select(F.inline(F.array(
+        F.struct(last["p"].alias("product__n"), last["c"].alias("channel__n"), F.col("churned"), F.lit(0).alias("open")),
+        F.struct(F.col("p").alias("product__n"), F.col("c").alias("channel__n"), F.lit(0).alias("churned"), F.col("open")))))
+    mix = (counted.where("churned = 1 OR open = 1").groupBy("product__n", "channel__n")
+           .agg(F.sum("churned").alias("churned"), F.sum("open").alias("open_months")))
+    totals = mix.agg(F.sum("churned").alias("c"), F.sum("open_months").alias("o"))
+    mix = mix.withColumns({"churned_share": F.try_divide("churned", totals.select("c").scalar()),
+                           "open_share": F.try_divide("open_months", totals.select("o").scalar())})
+    return relabel(mix, panel, "product", "channel").select(
+        "product", "channel", "churned", "churned_share", "open_months", "open_share")

@@ -94,7 +94,7 @@ def anderson_darling(df: DataFrame, value: str, group: str) -> DataFrame:
                                       F.stddev_samp("_v").alias("_sd"))
     counts = vals.groupBy(group, "_v").agg(F.count(F.lit(1)).alias("_t"))
     cum = cumulative_before(counts, "_v", ["_t"], [group]).join(moments, group)
-    z = (F.col("_v") - F.col("_mu")) / F.col("_sd")
+    z = F.try_divide(F.col("_v") - F.col("_mu"), F.col("_sd"))
     t, c, n = F.col("_t").cast("double"), F.col("before__t").cast("double"), F.col("n").cast("double")
     term = t * (2 * c + t) * F.log(norm_cdf(z)) + t * (2 * n - 2 * c - t) * F.log(norm_sf(z))
     a2 = cum.groupBy(group).agg(F.first("n").alias("n"), F.sum(term).alias("_s")) \
@@ -116,17 +116,17 @@ def _pooled_counts(df: DataFrame, value: str, group: str, g0, g1) -> DataFrame:
 
 
 def ks_two_sample(df: DataFrame, value: str, group: str, g0=0, g1=1) -> DataFrame:
-    """Two-sample Kolmogorov-Smirnov statistic and asymptotic p-value (one row)."""
+    """Two-sample Kolmogorov-Smirnov statistic and asymptotic p-value (one row); null if a group is empty."""
     counts = _pooled_counts(df, value, group, g0, g1)
     totals = counts.agg(F.sum("_t0").alias("n0"), F.sum("_t1").alias("n1"))
     n0, n1 = totals.select("n0").scalar(), totals.select("n1").scalar()
     cum = cumulative_before(counts, "_v", ["_t0", "_t1"])
     c0 = F.col("before__t0") + F.col("_t0")
     c1 = F.col("before__t1") + F.col("_t1")
-    res = cum.agg(F.sum("_t0").alias("n0"), F.sum("_t1").alias("n1"), F.max(F.abs(c0 / n0 - c1 / n1)).alias("d"))
-    m = F.col("n0") * F.col("n1") / (F.col("n0") + F.col("n1"))
+    res = cum.agg(F.sum("_t0").alias("n0"), F.sum("_t1").alias("n1"), F.max(F.abs(F.try_divide(c0, n0) - F.try_divide(c1, n1))).alias("d"))
+    m = F.try_divide(F.col("n0") * F.col("n1"), F.col("n0") + F.col("n1"))
     return (res.select(F.col("n0").cast("bigint").alias("n0"), F.col("n1").cast("bigint").alias("n1"),
-                       F.coalesce(F.col("d"), F.lit(0.0)).alias("d"), m.alias("_m"))
+                       F.col("d"), m.alias("_m"))
             .withColumn("p_value", kolmogorov_sf(F.sqrt(F.col("_m")) * F.col("d"))).drop("_m"))
 
 
@@ -144,11 +144,14 @@ def kolmogorov_sf(t):
         F.sequence(F.lit(1), F.lit(50)), F.lit(0.0),
         lambda acc, k: acc + F.exp(-((2 * k - 1) ** 2) * math.pi ** 2 / (8.0 * t * t)))
     q = F.when(t <= 0, F.lit(1.0)).when(t < 1, theta).otherwise(alt)
-    return F.least(F.greatest(q, F.lit(0.0)), F.lit(1.0))
+    return F.when(t.isNotNull(), F.least(F.greatest(q, F.lit(0.0)), F.lit(1.0)))
 
 
 def mann_whitney(df: DataFrame, value: str, group: str, g0=0, g1=1) -> DataFrame:
-    """Rank-sum U with average ranks for ties, tie-corrected normal approximation (one row)."""
+    """Rank-sum U with average ranks for ties, tie-corrected normal approximation (one row).
+
+    z and the p-values are null if a group is empty or all values are equal.
+    """
     cum = cumulative_before(_pooled_counts(df, value, group, g0, g1), "_v", ["_t0", "_t1"])
     t = (F.col("_t0") + F.col("_t1")).cast("double")
     before = (F.col("before__t0") + F.col("before__t1")).cast("double")
@@ -158,11 +161,11 @@ def mann_whitney(df: DataFrame, value: str, group: str, g0=0, g1=1) -> DataFrame
     n0, n1 = F.col("n0"), F.col("n1")
     n = n0 + n1
     u0 = F.col("r0") - n0 * (n0 + 1) / 2
-    sigma = F.sqrt(n0 * n1 / 12 * ((n + 1) - F.col("ties") / (n * (n - 1))))
+    sigma = F.sqrt(n0 * n1 / 12 * ((n + 1) - F.try_divide("ties", n * (n - 1))))
     out = res.select(n0.cast("bigint").alias("n0"), n1.cast("bigint").alias("n1"), u0.alias("u0"),
                      (n0 * n1 - u0).alias("u1"), F.least(u0, n0 * n1 - u0).alias("u_min"),
-                     ((F.abs(u0 - n0 * n1 / 2) - 0.5) / sigma).alias("z"))
-    p2 = F.least(erfc(F.col("z") / F.lit(math.sqrt(2.0))), F.lit(1.0))
+                     F.try_divide(F.abs(u0 - n0 * n1 / 2) - 0.5, sigma).alias("z"))
+    p2 = F.when(F.col("z").isNotNull(), F.least(erfc(F.col("z") / F.lit(math.sqrt(2.0))), F.lit(1.0)))
     return out.withColumn("p_two_sided", p2).withColumn("p_one_sided", p2 / 2)
 
 

@@ -2,7 +2,8 @@
 
 A window without PARTITION BY moves every row into one task.  Instead the
 (value, count) table is range-partitioned on the ordering key, each
-partition computes running sums locally (numpy, Arrow batches), and a
+partition computes running sums locally (numpy, Arrow batches), the result is
+stored with its partition numbers, and a
 per-partition total table -- one row per partition and group present in it,
 so about (partitions + groups) rows -- supplies the offsets.  Spark chooses
 how to join that table from its measured size.
@@ -18,6 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyspark.sources.sinks import store_once
+
 
 def _partitions(df: DataFrame, num_partitions: int | None) -> int:
     if num_partitions:
@@ -68,8 +71,9 @@ def cumulative_before(df: DataFrame, order_col: str, count_cols: Sequence[str],
                 out[n] = before[:, i]
             yield out
 
-    local = ranged.mapInPandas(local_running, schema)
-    totals = ranged.groupBy("_pid", *group_cols).agg(*[F.sum(c).alias(f"_tot_{c}") for c in count_cols])
+    # Range bounds are sampled anew each time the plan runs, so both readers must see one stored run.
+    local = store_once(ranged.mapInPandas(local_running, schema), "running-sums")
+    totals = local.groupBy("_pid", *group_cols).agg(*[F.sum(c).alias(f"_tot_{c}") for c in count_cols])
     w = (Window.partitionBy(*group_cols) if group_cols else Window.partitionBy()).orderBy("_pid") \
         .rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_pid", *group_cols, *[

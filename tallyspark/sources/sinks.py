@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.session import source_tag, state_path
@@ -36,6 +38,18 @@ def replace_table(df: DataFrame, name: str, source: str | None = None) -> DataFr
     return stored
 
 
+def store_once(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a folder of its own and return the stored table.
+
+    For results that several later steps must see alike, such as rows with
+    the number of the partition that they fell into.
+    """
+    spark = df.sparkSession
+    path = state_path(spark, "working", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def write_report(spark: SparkSession, name: str, rows: list[tuple[str, str, int]]) -> DataFrame:
     """Store a small (sheet, measure, count) load report as a table."""
     report = spark.createDataFrame(rows, "sheet string, measure string, rows bigint")

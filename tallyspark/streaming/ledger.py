@@ -32,6 +32,7 @@ class Ledger:
         self.checkpoint = f"{self.root}/checkpoint"
         self.seen_path = f"{self.root}/seen"
         self.result_path = f"{self.root}/result"
+        self.versions_path = f"{self.root}/versions"
 
     # -- rows seen so far -------------------------------------------------
     def seen_before(self, batch_id: int) -> DataFrame | None:
@@ -57,29 +58,37 @@ class Ledger:
         return seen.where(F.col(BATCH) <= batch_id).drop(BATCH)
 
     # -- versioned result ------------------------------------------------------
-    def result_before(self, batch_id: int) -> DataFrame | None:
-        res = read_or_none(self.spark, self.result_path)
-        if res is None:
+    def _version(self, before: int | None = None) -> DataFrame | None:
+        """The newest result, or the newest one from before a batch; it may be empty."""
+        written = read_or_none(self.spark, self.versions_path)
+        if written is None:
             return None
-        earlier = res.where(F.col("version") < batch_id)
-        last = earlier.agg(F.max("version")).first()[0]
-        return None if last is None else earlier.where(F.col("version") == last).drop("version")
+        if before is not None:
+            written = written.where(F.col("version") < before)
+        last = written.agg(F.max("version")).first()[0]
+        return None if last is None else self.spark.read.parquet(f"{self.result_path}/version={last}")
+
+    def result_before(self, batch_id: int) -> DataFrame | None:
+        return self._version(batch_id)
 
     def write_result(self, df: DataFrame, batch_id: int) -> None:
+        """Store a batch's result, then note its version, so a half-written one is never read."""
         df.write.mode("overwrite").parquet(f"{self.result_path}/version={batch_id}")
+        noted = self.spark.range(1).select(F.lit(batch_id).cast("long").alias("version"))
+        noted.write.mode("overwrite").parquet(f"{self.versions_path}/batch={batch_id}")
 
     def latest_result(self) -> DataFrame | None:
-        res = read_or_none(self.spark, self.result_path)
-        if res is None:
-            return None
-        last = res.agg(F.max("version")).first()[0]
-        return res.where(F.col("version") == last).drop("version")
+        return self._version()
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_trigger: int = 1) -> DataFrame:
-    """The table's Parquet files of ``data_dir`` as a file stream under the declared schema."""
+    """The table in ``data_dir`` as a file stream under the declared schema.
+
+    The table may be one Parquet file, a folder of part files, or several of
+    either whose names begin with the table's name.
+    """
     return (spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_trigger)
-            .option("pathGlobFilter", f"{table}*.parquet").parquet(data_dir.rstrip("/")))
+            .parquet(f"{data_dir.rstrip('/')}/{table}*.parquet"))
 
 
 def run_until_caught_up(stream: DataFrame, ledger: Ledger, handle: Callable[[DataFrame, int], None]) -> None:
