@@ -191,46 +191,51 @@ def verified_links(found: DataFrame, max_bits: int) -> DataFrame:
 
 
 def near_duplicate_groups(fingerprints: DataFrame, max_bits: int = 4, doc_id: str = "doc_id") -> DataFrame:
-    """Rows of ``fingerprints`` (``doc_id``, ``simhash``) with ``component_id``.
+    """Rows of ``fingerprints`` (``doc_id``, ``simhash``) with ``component_id`` and ``chosen``.
 
     Documents link when their fingerprints differ in at most ``max_bits``
     bits; ``component_id`` is the smallest id reachable over links, itself
     included.  Equal fingerprints are searched for once, however many
     documents share them.  Documents without an id count as links; a component
-    of only such documents has a null ``component_id``.
+    of only such documents has a null ``component_id``.  ``chosen`` marks the
+    rows with the id and fingerprint that stand for a component: one row,
+    unless rows repeat.
     """
     firsts = stored(fingerprints.groupBy(F.col("simhash").alias("fp")).agg(F.min(doc_id).alias("first")), "simhash")
     prints = firsts.select("fp")
     n = firsts.count()
     if n < 2:
-        groups = firsts.select(F.col("fp").alias("simhash"), F.col("first").alias("component_id"))
+        placed = firsts.withColumn("component", F.col("fp"))
     else:
         links = verified_links(probes(prints, allocate(bit_agreement(prints), n, max_bits)), max_bits)
         member = components(links).withColumnRenamed("node", "fp")
         placed = firsts.join(member, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
-        least = placed.groupBy("component").agg(F.min("first").alias("component_id"))
-        groups = placed.join(least, "component").select(F.col("fp").alias("simhash"), "component_id")
-    return fingerprints.join(groups, "simhash", "left")
+    least = placed.groupBy("component").agg(F.min(F.when(F.col("first").isNotNull(), F.struct("first", "fp"))).alias("least"))
+    groups = placed.join(least, "component").select(F.col("fp").alias("simhash"), F.col("least.first").alias("component_id"),
+                                                    (F.col("least.fp") == F.col("fp")).alias("chosen"))
+    return (fingerprints.join(groups, "simhash", "left")
+            .withColumn("chosen", F.coalesce(F.col("chosen") & (F.col(doc_id) == F.col("component_id")), F.lit(False))))
 
 
 def simhash_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """(doc_id, simhash, component_id) for each row of ``docs`` (doc_id, text)."""
-    prints = add_simhash(docs.select("doc_id", "text"), shingle_words).drop("text")
-    return near_duplicate_groups(stored(prints, "fingerprints"), max_bits)
+    """(doc_id, text_key, simhash, component_id, chosen) for each row of ``docs`` (doc_id, text)."""
+    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    return near_duplicate_groups(stored(add_simhash(keyed, shingle_words).drop("text"), "fingerprints"), max_bits)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, the one with the smallest ``doc_id``.
 
-    Repeated rows of that document are dropped too.  Documents without an id
+    Repeated rows of that document are dropped too.  If different texts carry
+    the same id, each is judged by its own text.  Documents without an id
     can't be told apart and all stay.
     """
-    groups = simhash_groups(docs, shingle_words, max_bits).where("doc_id = component_id")
-    chosen = groups.groupBy("doc_id").agg(F.count(F.lit(1)).alias("_copies"))
+    chosen = (simhash_groups(docs, shingle_words, max_bits).where("chosen").groupBy("doc_id", "simhash")
+              .agg(F.min("text_key").alias("_text_key"), F.count(F.lit(1)).alias("_copies")).drop("simhash"))
 
     def pick(d: DataFrame) -> DataFrame:
-        kept = d.join(chosen, "doc_id")
-        return (kept.where("_copies = 1").unionByName(kept.where("_copies > 1").dropDuplicates(["doc_id"]))
+        kept = d.withColumn("_text_key", F.xxhash64("text")).join(chosen, ["doc_id", "_text_key"])
+        return (kept.where("_copies = 1").unionByName(kept.where("_copies > 1").dropDuplicates(["doc_id", "_text_key"]))
                 .unionByName(d.where("doc_id IS NULL"), allowMissingColumns=True))
 
-    return beside(docs, ["_copies"], pick)
+    return beside(docs, ["_text_key", "_copies"], pick)

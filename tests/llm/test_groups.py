@@ -108,6 +108,14 @@ def test_one_document_of_each_group_stays(odd_docs):
     assert simhash.drop_near_duplicates(odd_docs.limit(0)).count() == 0
 
 
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    text = lambda word: " ".join(f"{word}{i}" for i in range(80))
+    rows = [(5, text("a")), (5, text("b")), (5, text("b")), (3, text("c")), (5, text("c")), (8, text("b")), (9, text("a"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = sorted(map(tuple, simhash.drop_near_duplicates(docs).collect()))
+    assert got == sorted({(5, text("a")), (5, text("b")), (3, text("c"))})
+
+
 def test_components_of_chains_and_stars(spark):
     pairs = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 150)] + [(7, 7), (None, 3), (200, 150)]
     got = {r.node: r.component for r in links.components(spark.createDataFrame(pairs, "a long, b long")).collect()}
