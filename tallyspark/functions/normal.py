@@ -46,14 +46,6 @@ def erfc(x: Column) -> Column:
     return F.when(x >= 0, tail).otherwise(F.lit(2.0) - tail)
 
 
-def norm_cdf(z: Column) -> Column:
-    """Phi(z) = erfc(-z / sqrt 2) / 2."""
-    return F.lit(0.5) * erfc(-z / F.lit(math.sqrt(2.0)))
-
-
 def norm_sf(z: Column) -> Column:
     """1 - Phi(z), computed without cancellation."""
     return F.lit(0.5) * erfc(z / F.lit(math.sqrt(2.0)))
-
-
-erfc_py = math.erfc

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.operators import customers, stats
-from tallyspark.sources.sinks import replace_table
+from tallyspark.sources.sinks import load_judged, replace_table
 from tallyspark.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -24,17 +24,7 @@ def _distinct(spark, data_dir) -> DataFrame:
 
 def customer_orders_ingest(spark, data_dir):
     """Typed, de-duplicated orders stored as ``customer_orders_clean``; rejects quarantined."""
-    raw = load_orders(spark, data_dir)
-    accepted, rejected = customers.split_ingest(raw)
-    stored = replace_table(accepted, "customer_orders_clean", data_dir)
-    quarantine = replace_table(rejected, "customer_orders_quarantine", data_dir)
-    dup = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
-    report = dup.agg(F.sum("_n").alias("read"), F.sum(F.col("_n") - 1).alias("repeated")).select(
-        F.lit("customer_orders").alias("table_name"), F.col("read").cast("bigint"), F.col("repeated").cast("bigint"),
-        F.lit(quarantine.count()).cast("bigint").alias("rejected"),
-        F.lit(stored.count()).cast("bigint").alias("written"))
-    replace_table(report, "customer_orders_load_report", data_dir)
-    return stored
+    return load_judged(customers.judge_rows(load_orders(spark, data_dir)), "customer_orders", data_dir)
 
 
 def gender_consistency_check(spark, data_dir):

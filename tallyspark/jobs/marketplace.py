@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.operators import logit, market
 from tallyspark.plans.density import kde_curves
-from tallyspark.sources.sinks import replace_table
+from tallyspark.sources.sinks import load_judged
 from tallyspark.sources.tables import read_table
 
 
@@ -17,17 +17,7 @@ def load_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impressions_ingest(spark, data_dir):
     """Accepted rows stored as ``impressions_clean``; rejects with reasons in a quarantine table."""
-    raw = load_impressions(spark, data_dir)
-    accepted, rejected = market.split_ingest(raw)
-    stored = replace_table(accepted, "impressions_clean", data_dir)
-    quarantine = replace_table(rejected, "impressions_quarantine", data_dir)
-    dup = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
-    report = dup.agg(F.sum("_n").cast("bigint").alias("read"), F.sum(F.col("_n") - 1).cast("bigint").alias("repeated")) \
-        .select(F.lit("impressions").alias("table_name"), "read", "repeated",
-                F.lit(stored.count()).cast("bigint").alias("accepted"),
-                F.lit(quarantine.count()).cast("bigint").alias("rejected"))
-    replace_table(report, "impressions_load_report", data_dir)
-    return stored
+    return load_judged(market.judge_rows(load_impressions(spark, data_dir)), "impressions", data_dir)
 
 
 def impressions_overview(spark, data_dir):

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.operators import commerce
-from tallyspark.sources.sinks import replace_table
+from tallyspark.sources.sinks import replace_table, store_once
 from tallyspark.sources.tables import read_table
 
 
@@ -25,8 +25,8 @@ def _model(spark: SparkSession, data_dir: str):
 def order_workbook_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the three sheets into typed tables, quarantine key violations, report counts."""
     orders_raw, users_raw, bridge_raw = _sheets(spark, data_dir)
-    orders, orders_rej = commerce.load_orders(orders_raw)
-    users, users_rej = commerce.load_users(users_raw)
+    orders, orders_rej = commerce.load_orders(orders_raw, store_once(commerce.key_groups(orders_raw, "order_id"), "order-keys"))
+    users, users_rej = commerce.load_users(users_raw, store_once(commerce.key_groups(users_raw, "user_id"), "user-keys"))
     stored_orders = replace_table(orders, "orders", data_dir)
     stored_users = replace_table(users, "users", data_dir)
     stored_bridge = replace_table(commerce.load_bridge(bridge_raw), "user_orders", data_dir)

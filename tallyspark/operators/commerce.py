@@ -23,11 +23,18 @@ def _status(col: str = "status"):
     return F.lower(F.trim(F.col(col)))
 
 
-def accept_by_key(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Split rows into (accepted: one row per valid key, rejected rows with ``reason``)."""
-    rest = [c for c in df.columns if c != key]
-    keyed = df.where(F.col(key).isNotNull())
-    g = keyed.groupBy(key).agg(F.min(F.struct(*rest)).alias("_lo"), F.max(F.struct(*rest)).alias("_hi"))
+def key_groups(df: DataFrame, key: str) -> DataFrame:
+    """One row per key with the least and the greatest of its rows, which are equal if all are."""
+    rest = F.struct(*[c for c in df.columns if c != key])
+    return df.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(rest).alias("_lo"), F.max(rest).alias("_hi"))
+
+
+def accept_by_key(df: DataFrame, key: str, groups: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Split rows into (accepted: one row per valid key, rejected rows with ``reason``).
+
+    ``groups`` is a stored result of :func:`key_groups`, for callers that use both parts.
+    """
+    g = key_groups(df, key) if groups is None else groups
     ok = F.col("_lo").eqNullSafe(F.col("_hi"))
     accepted = g.where(ok).select(key, "_lo.*").select(*df.columns)
     conflicting = g.where(~ok).select(key)
@@ -36,17 +43,17 @@ def accept_by_key(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     return accepted, rejected
 
 
-def load_orders(order_sheet: DataFrame) -> tuple[DataFrame, DataFrame]:
+def load_orders(order_sheet: DataFrame, groups: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Typed orders (serial dates -> dates) and rejected rows."""
-    acc, rej = accept_by_key(order_sheet, "order_id")
+    acc, rej = accept_by_key(order_sheet, "order_id", groups)
     typed = acc.select("order_id", "status", "product_type", "region_name", "order_amount",
                        serial_to_date("order_date").alias("order_date"),
                        serial_to_date("delivery_date").alias("delivery_date"))
     return typed, rej
 
 
-def load_users(user_sheet: DataFrame) -> tuple[DataFrame, DataFrame]:
-    acc, rej = accept_by_key(user_sheet, "user_id")
+def load_users(user_sheet: DataFrame, groups: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    acc, rej = accept_by_key(user_sheet, "user_id", groups)
     return acc.select("user_id", "source", serial_to_date("date_registered").alias("date_registered")), rej
 
 
@@ -67,9 +74,14 @@ def key_check(df: DataFrame, table_name: str, key: str) -> DataFrame:
         F.count(F.when(F.col(key).isNotNull() & ~F.col("_lo").eqNullSafe(F.col("_hi")), True)).alias("conflicting_keys"))
 
 
+def is_sale(statuses=DELIVERED_OR_SHIPPING):
+    """Column: whether an order's status is one of ``statuses``, compared trimmed and in lower case."""
+    return _status().isin(list(statuses))
+
+
 def monthly_sales(orders: DataFrame, statuses=DELIVERED_OR_SHIPPING) -> DataFrame:
     """Order count and value per calendar month for the given statuses."""
-    return (orders.where(_status().isin(list(statuses)))
+    return (orders.where(is_sale(statuses))
             .groupBy(F.trunc("order_date", "month").alias("yearmonth"))
             .agg(F.count(F.lit(1)).alias("total_volume"), F.sum("order_amount").alias("total_value")))
 

@@ -13,14 +13,12 @@ def typed_orders(raw: DataFrame) -> DataFrame:
     return raw.select("customer_id", "gender", F.col("order_ts").cast("timestamp").alias("order_ts"), "value")
 
 
-def split_ingest(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted distinct rows, rejected distinct rows with ``reason``)."""
-    distinct = orders.dropDuplicates()
+def judge_rows(orders: DataFrame) -> DataFrame:
+    """Distinct rows with ``copies`` and ``reason``, which is null for accepted rows."""
     reason = (F.when(F.col("order_ts").isNull(), "null_order_ts")
               .when(F.col("value").isNull(), "null_value")
               .when(~F.coalesce(F.col("gender").isin(0, 1), F.lit(False)), "bad_gender"))
-    tagged = distinct.withColumn("reason", reason)
-    return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
+    return orders.groupBy(*orders.columns).agg(F.count(F.lit(1)).alias("copies")).withColumn("reason", reason)
 
 
 def gender_consistency(orders: DataFrame) -> DataFrame:

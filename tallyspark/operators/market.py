@@ -14,14 +14,13 @@ from pyspark.sql import functions as F
 MEASURES = ["position", "hourly_rate", "num_completed_tasks"]
 
 
-def split_ingest(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted rows, rejected rows with ``reason``) after exact de-duplication.
+def judge_rows(raw: DataFrame) -> DataFrame:
+    """Distinct rows with ``copies`` and ``reason``, which is null for accepted rows.
 
     Row rules: keys and position present, position >= 1, hired 0/1, rate and
     task count not negative.  Set rules on the remaining rows: one category
     per set and at most one hire per set.
     """
-    distinct = raw.dropDuplicates()
     reason = (F.when(F.col("recommendation_id").isNull(), "null_recommendation_id")
               .when(F.col("tasker_id").isNull(), "null_tasker_id")
               .when(F.col("position").isNull(), "null_position")
@@ -29,18 +28,14 @@ def split_ingest(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
               .when(~F.coalesce(F.col("hired").isin(0, 1), F.lit(False)), "bad_hired")
               .when(F.col("hourly_rate") < 0, "negative_hourly_rate")
               .when(F.col("num_completed_tasks") < 0, "negative_completed_tasks"))
-    tagged = distinct.withColumn("reason", reason)
-    row_ok = tagged.where(F.col("reason").isNull()).drop("reason")
-    sets = (row_ok.groupBy("recommendation_id")
-            .agg(F.count_distinct("category").alias("_cats"), F.sum("hired").alias("_hires"))
+    tagged = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies")).withColumn("_row_reason", reason)
+    sets = (tagged.where(F.col("_row_reason").isNull()).groupBy("recommendation_id")
+            .agg(F.min("category").alias("_first"), F.max("category").alias("_last"), F.sum("hired").alias("_hires"))
             .select("recommendation_id",
-                    F.when(F.col("_cats") > 1, "mixed_categories").when(F.col("_hires") > 1, "several_hires")
+                    F.when(F.col("_first") != F.col("_last"), "mixed_categories").when(F.col("_hires") > 1, "several_hires")
                     .alias("_set_reason")))
-    judged = row_ok.join(sets, "recommendation_id")
-    accepted = judged.where(F.col("_set_reason").isNull()).drop("_set_reason")
-    rejected = tagged.where(F.col("reason").isNotNull()).unionByName(
-        judged.where(F.col("_set_reason").isNotNull()).withColumnRenamed("_set_reason", "reason"))
-    return accepted.select(*raw.columns), rejected
+    return tagged.join(sets, "recommendation_id", "left").select(
+        *raw.columns, "copies", F.coalesce("_row_reason", "_set_reason").alias("reason"))
 
 
 def overview(imp: DataFrame) -> DataFrame:

@@ -17,6 +17,8 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.sources.sinks import store_once
+
 VECTOR_SIZE = 200
 
 
@@ -37,7 +39,13 @@ def longest_post(posts: DataFrame) -> int:
 
 
 def train_word_vectors(train_tokens: DataFrame, model_path: str, **params) -> Word2VecModel:
-    """Fit, save (replacing an earlier model) and reload the word model."""
+    """Fit, save (replacing an earlier model) and reload the word model.
+
+    Spark holds the weights of all words on the driver while it trains, 8
+    bytes for each word and dimension: 1.6 GB for a million words.  It refuses
+    vocabularies of over 2^31 / dimensions words; a higher ``min_count`` makes
+    them smaller.
+    """
     model = word2vec(longest=longest_post(train_tokens), **params).fit(train_tokens)
     model.write().overwrite().save(model_path)
     return Word2VecModel.load(model_path)
@@ -138,13 +146,14 @@ def training_history(train: DataFrame, validation: DataFrame, rounds: int = 8, *
     """Loss (mean log loss) and accuracy after each training round, for training and validation posts.
 
     Round r is the model after r optimiser iterations, fitted on the
-    executors; feature stages are fitted once and shared by every round.
+    executors; the features are computed once and stored for every round.
     """
     pipe = classifier_pipeline(longest=longest_post(train), **params)
     stages = pipe.getStages()
     feat_model = Pipeline(stages=stages[:-1]).fit(_labelled(train))
-    tr = feat_model.transform(_labelled(train)).select("features", "label_d").cache()
-    va = feat_model.transform(_labelled(validation)).select("features", "label_d").cache()
+    tr = feat_model.transform(_labelled(train)).select("features", "label_d")
+    va = feat_model.transform(_labelled(validation)).select("features", "label_d")
+    tr, va = store_once(tr, "train-features"), store_once(va, "validation-features")
     out = None
     for r in range(1, rounds + 1):
         lr = stages[-1].copy().setMaxIter(r)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.dates import month_index
 from tallyspark.operators.panel import PANEL_COLUMNS
+from tallyspark.sources.sinks import store_once
 
 
 def _targets(panel: DataFrame) -> DataFrame:
@@ -31,10 +32,12 @@ def impute_zero_revenue(panel: DataFrame, reference: DataFrame | None = None) ->
     """Fill zero revenue on open months of never-billed customers with the month x product mean.
 
     ``reference`` supplies targets and averages (default: ``panel`` itself).
+    The averages are stored first: Spark then knows that they are few and doesn't
+    shuffle the panel by month and product.
     """
     ref = panel if reference is None else reference
     out = (panel.join(_targets(ref), "customer_id", "left")
-           .join(_month_product_average(ref), ["month_of", "product"], "left"))
+           .join(store_once(_month_product_average(ref), "month-product-means"), ["month_of", "product"], "left"))
     fill = (F.col("_target").isNotNull() & (F.col("revenue") == 0) & (F.col("open_subscriber") == 1)
             & F.col("_avg").isNotNull())
     return out.withColumn("revenue", F.when(fill, F.col("_avg")).otherwise(F.col("revenue"))).select(*PANEL_COLUMNS)

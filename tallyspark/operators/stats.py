@@ -14,9 +14,10 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.functions.normal import erfc, norm_cdf, norm_sf
+from tallyspark.functions.normal import erfc, norm_sf
 from tallyspark.plans.density import kde_curves
 from tallyspark.plans.ranks import cumulative_before, exact_quantiles
+from tallyspark.sources.sinks import store_once
 
 # Anderson-Darling critical values for the normal case at significance
 # levels 15, 10, 5, 2.5 and 1 percent (before the small-sample adjustment).
@@ -90,13 +91,16 @@ def anderson_darling(df: DataFrame, value: str, group: str) -> DataFrame:
     the per-position terms.
     """
     vals = df.where(F.col(value).isNotNull()).select(group, F.col(value).cast("double").alias("_v"))
-    moments = vals.groupBy(group).agg(F.count("_v").alias("n"), F.avg("_v").alias("_mu"),
-                                      F.stddev_samp("_v").alias("_sd"))
+    moments = store_once(vals.groupBy(group).agg(F.count("_v").alias("n"), F.avg("_v").alias("_mu"),
+                                                 F.stddev_samp("_v").alias("_sd")), "moments")
     counts = vals.groupBy(group, "_v").agg(F.count(F.lit(1)).alias("_t"))
     cum = cumulative_before(counts, "_v", ["_t"], [group]).join(moments, group)
-    z = F.try_divide(F.col("_v") - F.col("_mu"), F.col("_sd"))
+    # One tail in a column of its own gives both probabilities: the tail's polynomial is long.
+    cum = cum.withColumn("_z", F.try_divide(F.col("_v") - F.col("_mu"), F.col("_sd"))).withColumn("_tail", norm_sf(F.abs("_z")))
+    far, near = F.log("_tail"), F.log1p(-F.col("_tail"))
+    below, above = F.when(F.col("_z") < 0, far).otherwise(near), F.when(F.col("_z") < 0, near).otherwise(far)
     t, c, n = F.col("_t").cast("double"), F.col("before__t").cast("double"), F.col("n").cast("double")
-    term = t * (2 * c + t) * F.log(norm_cdf(z)) + t * (2 * n - 2 * c - t) * F.log(norm_sf(z))
+    term = t * (2 * c + t) * below + t * (2 * n - 2 * c - t) * above
     a2 = cum.groupBy(group).agg(F.first("n").alias("n"), F.sum(term).alias("_s")) \
         .select(group, "n", (-F.col("n") - F.col("_s") / F.col("n")).alias("a2"))
     levels = F.array(*[F.struct(F.lit(lv).alias("level_pct"), F.lit(cv).alias("cv"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.text import WS_RUN, is_blank, strip_ws
 from tallyspark.plans.ranks import global_index
+from tallyspark.sources.sinks import store_once
 
 PATH_PATTERN = r"^news/([^/]+)/([^/]+)/"
 
@@ -48,9 +49,12 @@ def parse_posts(posts: DataFrame) -> DataFrame:
 
 
 def topic_labels(parsed: DataFrame) -> DataFrame:
-    """(topic, label): 0-based rank of each distinct topic in code-point order."""
+    """(topic, label): 0-based rank of each distinct topic in code-point order.
+
+    Stored, so that Spark knows its size and doesn't shuffle whole posts by topic to join it.
+    """
     topics = parsed.select("topic").distinct()
-    return global_index(topics, "topic", "label").withColumn("label", F.col("label") - 1)
+    return store_once(global_index(topics, "topic", "label").withColumn("label", F.col("label") - 1), "topic-labels")
 
 
 def load_corpus(posts: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ grid parameters (one small row per group, computed by an aggregation); every
 partition then adds its kernel contributions to the grid with numpy in
 bounded chunks and emits one partial row per grid point, and a final groupBy
 sums the partials.  Cost is O(distinct values x grid points), spread over all
-tasks; nothing passes through the driver, and Spark picks the join strategy
-for the parameter table from its measured size.
+tasks; nothing passes through the driver.  The parameter table is stored
+first, so Spark knows its size when it picks a join.
 """
 
 from __future__ import annotations
@@ -20,7 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyspark.sources.sinks import store_once
+
 CHUNK = 2048
+#: Groups whose sums a task holds before it passes them on.
+HELD_GROUPS = 500
 
 
 def kde_curves(values: DataFrame, value_col: str, group_cols: Sequence[str], points: int = 1000) -> DataFrame:
@@ -35,12 +39,12 @@ def kde_curves(values: DataFrame, value_col: str, group_cols: Sequence[str], poi
     for g in group_cols:
         clean = clean.where(F.col(g).isNotNull())
     rng = F.col("hi") - F.col("lo")
-    params = (clean.groupBy(*group_cols)
+    params = store_once(clean.groupBy(*group_cols)
               .agg(F.count("_v").alias("n"), F.stddev_samp("_v").alias("s"), F.min("_v").alias("lo"), F.max("_v").alias("hi"))
               .where((F.col("n") >= 2) & (F.col("s") > 0))
               .select(*group_cols, F.col("n").cast("double").alias("_n"),
                       (F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))).alias("_h"),
-                      (F.col("lo") - rng / 2.0).alias("_lo"), (F.col("hi") + rng / 2.0).alias("_hi")))
+                      (F.col("lo") - rng / 2.0).alias("_lo"), (F.col("hi") + rng / 2.0).alias("_hi")), "density-grids")
     weighted = clean.groupBy(*group_cols, "_v").agg(F.count(F.lit(1)).alias("_w")) \
         .join(params.select(*group_cols, "_h", "_lo", "_hi"), on=group_cols, how="inner")
     field_types = {f.name: f.dataType for f in values.schema.fields}
@@ -48,24 +52,29 @@ def kde_curves(values: DataFrame, value_col: str, group_cols: Sequence[str], poi
         T.StructField("point_index", T.IntegerType()), T.StructField("x", T.DoubleType()),
         T.StructField("partial", T.DoubleType())])
 
+    def rows(sums: dict[tuple, tuple[np.ndarray, np.ndarray]]) -> Iterator[pd.DataFrame]:
+        for key, (grid, acc) in sums.items():
+            yield pd.DataFrame({**dict(zip(group_cols, key)), "point_index": np.arange(points, dtype=np.int32),
+                                "x": grid, "partial": acc})
+
     def contribute(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[tuple, tuple[np.ndarray, np.ndarray]] = {}
         for pdf in batches:
-            if pdf.empty:
-                continue
             for key, part in (pdf.groupby(group_cols, sort=False) if group_cols else [((), pdf)]):
-                key = key if isinstance(key, tuple) else (key,)
+                if part.empty:
+                    continue
                 h, lo, hi = (float(part[c].iloc[0]) for c in ("_h", "_lo", "_hi"))
-                grid = np.linspace(lo, hi, points)
-                acc = np.zeros(points)
-                v = part["_v"].to_numpy(dtype=float)
-                w = part["_w"].to_numpy(dtype=float)
+                if key not in sums:
+                    if len(sums) >= HELD_GROUPS:
+                        yield from rows(sums)
+                        sums.clear()
+                    sums[key] = np.linspace(lo, hi, points), np.zeros(points)
+                grid, acc = sums[key]
+                v, w = part["_v"].to_numpy(dtype=float), part["_w"].to_numpy(dtype=float)
                 for i in range(0, len(v), CHUNK):
                     d = (grid[None, :] - v[i:i + CHUNK, None]) / h
                     acc += (w[i:i + CHUNK, None] * np.exp(-0.5 * d * d)).sum(axis=0)
-                res = pd.DataFrame({"point_index": np.arange(points, dtype=np.int32), "x": grid, "partial": acc})
-                for g, k in zip(group_cols, key):
-                    res.insert(0, g, k)
-                yield res[[*group_cols, "point_index", "x", "partial"]]
+        yield from rows(sums)
 
     partials = weighted.mapInPandas(contribute, out_schema)
     summed = partials.groupBy(*group_cols, "point_index").agg(F.max("x").alias("x"), F.sum("partial").alias("_s"))

@@ -5,8 +5,9 @@ A window without PARTITION BY moves every row into one task.  Instead the
 partition computes running sums locally (numpy, Arrow batches), the result is
 stored with its partition numbers, and a
 per-partition total table -- one row per partition and group present in it,
-so about (partitions + groups) rows -- supplies the offsets.  Spark chooses
-how to join that table from its measured size.
+so about (partitions + groups) rows -- supplies the offsets.  That table is
+stored too: Spark then knows its size, and while it is small sends it to the
+rows instead of shuffling them by a key of few values.
 """
 
 from __future__ import annotations
@@ -78,7 +79,7 @@ def cumulative_before(df: DataFrame, order_col: str, count_cols: Sequence[str],
         .rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_pid", *group_cols, *[
         F.coalesce(F.sum(f"_tot_{c}").over(w), F.lit(0)).alias(f"_off_{c}") for c in count_cols])
-    joined = local.join(offsets, on=["_pid", *group_cols], how="inner")
+    joined = local.join(store_once(offsets, "offsets"), on=["_pid", *group_cols], how="inner")
     return joined.select(
         *df.columns,
         *[(F.col(f"_local_{c}") + F.col(f"_off_{c}")).alias(f"before_{c}") for c in count_cols],
@@ -103,9 +104,9 @@ def exact_quantiles(values: DataFrame, value_col: str, qs: Sequence[float],
     group_cols = list(group_cols)
     counts = (values.where(F.col(value_col).isNotNull())
               .groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_t")))
-    sizes = counts.groupBy(*group_cols).agg(F.sum("_t").alias("_n"))
     cum = cumulative_before(counts, value_col, ["_t"], group_cols)
-    cum = cum.join(sizes, on=group_cols, how="inner") if group_cols else cum.withColumn("_n", sizes.select("_n").scalar())
+    sizes = cum.groupBy(*group_cols).agg(F.sum("_t").alias("_n"))
+    cum = cum.join(store_once(sizes, "group-sizes"), on=group_cols, how="inner") if group_cols else cum.withColumn("_n", sizes.select("_n").scalar())
     lo_hi = {}
     for q, n in zip(qs, names):
         pos = F.lit(q) * (F.col("_n") - 1)

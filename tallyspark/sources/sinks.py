@@ -1,43 +1,69 @@
-"""Writers for working tables.  Every write replaces the earlier copy."""
+"""Writers for working tables.  Every load goes to a folder of its own, and the table's view moves on to it."""
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyspark.session import source_tag, state_path
 
 
-def table_location(spark: SparkSession, name: str, source: str | None = None) -> str:
-    """Folder of working table ``name`` under the shared checkpoint root.
+def new_version(spark: SparkSession, name: str, source: str | None = None) -> str:
+    """A new folder for working table ``name`` under the shared checkpoint root; later ones sort last.
 
     With ``source`` (the input folder the table was derived from) the table
     sits in a sub-folder tagged by that input, so tables built from
-    different inputs never overwrite each other.
+    different inputs stay apart.
     """
     parts = ("tables", source_tag(source), name) if source else ("tables", name)
-    return state_path(spark, *parts)
+    return state_path(spark, *parts, f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
 
 
 def replace_table(df: DataFrame, name: str, source: str | None = None) -> DataFrame:
-    """Write ``df`` as Parquet table ``name`` (overwrite) and return the stored table.
+    """Write ``df`` as the newest version of Parquet table ``name`` and return the stored table.
 
     The table lives under ``spark.checkpoint.dir``, the shared folder every
-    executor can reach, and is also registered as a temporary view of the
-    same name for SQL.  Overwrite semantics make reloads idempotent: running
-    a job twice leaves one copy.  The returned DataFrame reads the stored
+    executor can reach, and the temporary view of the same name moves on to
+    it.  Running a job twice leaves one copy in the view, while results of
+    the first run can still be read.  The returned DataFrame reads the stored
     files, so later steps start from a cut lineage and a lost executor only
     re-reads them.
     """
     spark = df.sparkSession
-    path = table_location(spark, name, source)
-    df.write.mode("overwrite").parquet(path)
+    path = new_version(spark, name, source)
+    df.write.parquet(path)
     stored = spark.read.parquet(path)
     stored.createOrReplaceTempView(name)
     return stored
 
 
+def load_judged(judged: DataFrame, name: str, source: str | None = None) -> DataFrame:
+    """Store judged rows in one pass and return the accepted ones.
+
+    ``judged`` holds distinct rows with ``copies``, how often each was read,
+    and ``reason``, which is null for accepted rows.  Three tables follow:
+    ``<name>_clean`` has the accepted rows, ``<name>_quarantine`` the rejected
+    ones with their reasons, and ``<name>_load_report`` the numbers of rows
+    read, repeated, accepted and rejected.
+    """
+    spark = judged.sparkSession
+    path = new_version(spark, name, source)
+    tagged = judged.withColumn("accepted", F.col("reason").isNull())
+    tagged.write.partitionBy("accepted").parquet(path)
+    stored = spark.read.schema(tagged.schema).parquet(path)
+    clean = stored.where("accepted").drop("copies", "reason", "accepted")
+    clean.createOrReplaceTempView(f"{name}_clean")
+    stored.where("NOT accepted").drop("copies", "accepted").createOrReplaceTempView(f"{name}_quarantine")
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+    replace_table(stored.agg(F.lit(name).alias("table_name"), total("copies").alias("read"),
+                             total(F.col("copies") - 1).alias("repeated"), F.count_if("accepted").alias("accepted"),
+                             F.count_if(~F.col("accepted")).alias("rejected")), f"{name}_load_report", source)
+    return clean
+
+
 def store_once(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a folder of its own and return the stored table.
 
@@ -48,9 +74,3 @@ def store_once(df: DataFrame, name: str) -> DataFrame:
     path = state_path(spark, "working", f"{name}-{uuid.uuid4().hex}")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
-
-
-def write_report(spark: SparkSession, name: str, rows: list[tuple[str, str, int]]) -> DataFrame:
-    """Store a small (sheet, measure, count) load report as a table."""
-    report = spark.createDataFrame(rows, "sheet string, measure string, rows bigint")
-    return replace_table(report, name)

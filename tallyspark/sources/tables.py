@@ -81,6 +81,18 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = False,
+                   **options: str) -> DataFrame:
+    """Read CSV files with a header line under ``schema``; a value that doesn't fit its type fails the job.
+
+    An empty field is null and a quoted empty field is an empty text.  Quotes
+    within quotes are doubled.  ``multi_line`` allows line breaks inside quotes;
+    each file is then read by one task.  ``options`` go to Spark's CSV reader.
+    """
+    settings = {"header": True, "enforceSchema": False, "mode": "FAILFAST", "escape": '"', "multiLine": multi_line}
+    return spark.read.schema(schema).options(**(settings | options)).csv(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one raw table of ``data_dir`` under its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))

@@ -2,109 +2,118 @@
 
 Each ``streaming_*`` function takes ``(spark, data_dir)``, brings the stream
 up to date with everything in ``data_dir`` (resuming from saved progress)
-and returns the current result.
+and returns the current result.  ``files_per_trigger`` bounds the files of a batch.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tallyspark.functions.dates import serial_to_date, week_label
 from tallyspark.operators import commerce, customers, text
 from tallyspark.operators.market import tasker_stats
-from tallyspark.plans.ranks import global_index
 from tallyspark.streaming.ledger import Ledger, read_or_none, run_until_caught_up, stream_table
 
-SALES_SCHEMA = "yearmonth date, total_volume bigint, total_value bigint"
+FILES = 64
+
+
+def _keep_sums(stream: DataFrame, ledger: Ledger, key: str, sums_of) -> DataFrame | None:
+    """Add ``sums_of(batch)``, rows of ``key`` and counts, to the stored sums; return the newest."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        delta, old = sums_of(batch), ledger.result_before(batch_id)
+        both = delta if old is None else old.unionByName(delta)
+        ledger.write_result(both.groupBy(key).agg(*[F.sum(c).alias(c) for c in delta.columns if c != key]), batch_id)
 
+    run_until_caught_up(stream, ledger, handle)
+    return ledger.latest_result()
 
-def _merge_additive(old: DataFrame | None, delta: DataFrame, key: str, cols: list[str]) -> DataFrame:
-    if old is None:
-        return delta
-    joined = old.alias("o").join(delta.alias("d"), key, "full")
-    return joined.select(key, *[(F.coalesce(F.col(f"o.{c}"), F.lit(0)) + F.coalesce(F.col(f"d.{c}"), F.lit(0))).alias(c)
-                                for c in cols])
 
+def order_changes(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """What new distinct rows of an order change: +1 for its first row, -1 when a second one contradicts it.
 
-def streaming_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    The state is (number of rows up to 2, month, amount, whether the row counts as a sale).
+    """
+    rows, month, amount, sale = state.get if state.exists else (0, None, None, False)
+    before, first = rows, None
+    for frame in frames:
+        if first is None and len(frame):
+            first = frame.iloc[0]
+        rows += len(frame)
+    sign = 0
+    if before == 0 and rows == 1:
+        month, amount, sale = first["yearmonth"], first["amount"], bool(first["sale"])
+        sign = int(sale)
+    elif before == 1 and rows > 1:
+        sign = -int(sale)
+    state.update((min(rows, 2), month, amount, sale))
+    if sign:
+        yield pd.DataFrame({"yearmonth": [month], "amount": [amount], "sign": [sign]})
+
+
+def streaming_monthly_sales(spark: SparkSession, data_dir: str, files_per_trigger: int = FILES) -> DataFrame:
     """Monthly delivered/shipping sales kept current; late rows and conflicting re-exports handled.
 
-    A new row can invalidate an order counted earlier (same order id,
-    different content), so each batch recomputes the months touched by the
-    order ids it brings, from the distinct rows stored so far.
+    An order counts while all its rows are equal.  A later row with different
+    content takes the order out of its month again.
     """
     ledger = Ledger(spark, "monthly_sales", data_dir, "order_sheet")
+    rows = stream_table(spark, data_dir, "order_sheet", files_per_trigger).where(F.col("order_id").isNotNull()).dropDuplicates()
+    changes = rows.select(
+        "order_id", F.trunc(serial_to_date("order_date"), "month").cast("string").alias("yearmonth"),
+        F.col("order_amount").cast("string").alias("amount"),
+        F.coalesce(commerce.is_sale(), F.lit(False)).alias("sale"),
+    ).groupBy("order_id").applyInPandasWithState(
+        order_changes, "yearmonth string, amount string, sign int", "row_count int, yearmonth string, amount string, sale boolean",
+        "append", GroupStateTimeout.NoTimeout)
+
+    def sums(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(F.col("yearmonth").cast("date").alias("yearmonth")).agg(
+            F.sum("sign").alias("total_volume"), F.coalesce(F.sum(F.col("sign") * F.col("amount").cast("bigint")), F.lit(0)).alias("total_value"),
+            F.coalesce(F.sum(F.when(F.col("amount").isNotNull(), F.col("sign"))), F.lit(0)).alias("with_amount"))
+
+    res = _keep_sums(changes, ledger, "yearmonth", sums)
+    if res is None:
+        return spark.createDataFrame([], "yearmonth date, total_volume bigint, total_value bigint")
+    return res.where("total_volume > 0").select("yearmonth", "total_volume",
+                                                F.when(F.col("with_amount") > 0, F.col("total_value")).alias("total_value"))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = ledger.add_new_distinct(batch.where(F.col("order_id").isNotNull()), batch_id)
-        rows = ledger.all_seen(batch_id)
-        touched_ids = fresh.select("order_id").distinct()
-        month = F.trunc(serial_to_date("order_date"), "month")
-        touched_months = rows.join(touched_ids, "order_id", "left_semi").select(month.alias("yearmonth")).distinct()
-        in_months = rows.withColumn("yearmonth", month).join(touched_months, "yearmonth", "left_semi")
-        ids = in_months.select("order_id").distinct()
-        candidates = rows.join(ids, "order_id", "left_semi")
-        orders, _ = commerce.load_orders(candidates)
-        fresh_result = commerce.monthly_sales(orders).join(touched_months, "yearmonth", "left_semi")
-        old = ledger.result_before(batch_id)
-        kept = old.join(touched_months, "yearmonth", "left_anti") if old is not None else None
-        merged = fresh_result if kept is None else kept.unionByName(fresh_result)
-        ledger.write_result(merged, batch_id)
-
-    run_until_caught_up(stream_table(spark, data_dir, "order_sheet"), ledger, handle)
-    res = ledger.latest_result()
-    return res if res is not None else spark.createDataFrame([], SALES_SCHEMA)
-
-
-def streaming_weekly_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def streaming_weekly_orders(spark: SparkSession, data_dir: str, files_per_trigger: int = FILES) -> DataFrame:
     """Weekly order counts (weeks with orders) kept current; repeats across batches count once."""
     ledger = Ledger(spark, "weekly_orders", data_dir, "customer_orders")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = ledger.add_new_distinct(customers.typed_orders(batch), batch_id)
-        delta = (fresh.where(F.col("order_ts").isNotNull())
-                 .groupBy(week_label(F.to_date("order_ts")).alias("plot_date"))
-                 .agg(F.count(F.lit(1)).alias("num_orders")))
-        ledger.write_result(_merge_additive(ledger.result_before(batch_id), delta, "plot_date", ["num_orders"]), batch_id)
-
-    run_until_caught_up(stream_table(spark, data_dir, "customer_orders"), ledger, handle)
-    res = ledger.latest_result()
+    orders = customers.typed_orders(stream_table(spark, data_dir, "customer_orders", files_per_trigger)).dropDuplicates()
+    week = week_label(F.to_date("order_ts")).alias("plot_date")
+    res = _keep_sums(orders.where(F.col("order_ts").isNotNull()), ledger, "plot_date",
+                     lambda batch: batch.groupBy(week).agg(F.count(F.lit(1)).alias("num_orders")))
     return res if res is not None else spark.createDataFrame([], "plot_date date, num_orders bigint")
 
 
-def streaming_tasker_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_tasker_conversion(spark: SparkSession, data_dir: str, files_per_trigger: int = FILES) -> DataFrame:
     """Per-tasker shown, hires and conversion kept current; repeats across batches count once."""
     ledger = Ledger(spark, "tasker_conversion", data_dir, "impressions")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = ledger.add_new_distinct(batch, batch_id)
-        delta = tasker_stats(fresh).select("tasker_id", "shown", "hires")
-        ledger.write_result(_merge_additive(ledger.result_before(batch_id), delta, "tasker_id", ["shown", "hires"]),
-                            batch_id)
-
-    run_until_caught_up(stream_table(spark, data_dir, "impressions"), ledger, handle)
-    res = ledger.latest_result()
+    shown = stream_table(spark, data_dir, "impressions", files_per_trigger).dropDuplicates()
+    res = _keep_sums(shown, ledger, "tasker_id", lambda batch: tasker_stats(batch).select("tasker_id", "shown", "hires"))
     if res is None:
         return spark.createDataFrame([], "tasker_id bigint, shown bigint, hires bigint, conversion_pct double")
     return res.withColumn("conversion_pct", F.lit(100.0) * F.col("hires") / F.col("shown"))
 
 
-def streaming_corpus_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_corpus_load(spark: SparkSession, data_dir: str, files_per_trigger: int = FILES) -> DataFrame:
     """Posts parsed as their files arrive, each file once; labels ranked over all topics seen."""
     ledger = Ledger(spark, "corpus_load", data_dir, "news_posts")
-
     posts_path = f"{ledger.root}/posts"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = ledger.add_new_distinct(batch, batch_id, key_cols=["post_id"])
-        text.parse_posts(fresh).write.mode("overwrite").parquet(f"{posts_path}/batch_id={batch_id}")
+        text.parse_posts(batch).write.mode("overwrite").parquet(f"{posts_path}/batch_id={batch_id}")
 
-    run_until_caught_up(stream_table(spark, data_dir, "news_posts"), ledger, handle)
-    stored = read_or_none(spark, posts_path)
-    posts = None if stored is None else stored.drop("batch_id")
+    run_until_caught_up(stream_table(spark, data_dir, "news_posts", files_per_trigger).dropDuplicates(["post_id"]), ledger, handle)
+    posts = read_or_none(spark, posts_path)
     if posts is None:
         return spark.createDataFrame([], "post_id bigint, split string, topic string, label int, body string, "
                                          "header_found boolean")
-    labels = global_index(posts.select("topic").distinct(), "topic", "label").withColumn("label", F.col("label") - 1)
-    return posts.join(labels, "topic").select("post_id", "split", "topic", "label", "body", "header_found")
+    return posts.join(text.topic_labels(posts), "topic").select("post_id", "split", "topic", "label", "body", "header_found")

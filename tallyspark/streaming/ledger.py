@@ -1,19 +1,18 @@
-"""Batch-keyed state folders shared by the streaming jobs."""
+"""Batch-keyed result folders and the run loop shared by the streaming jobs."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tallyspark.session import source_tag, state_path
 from tallyspark.sources.tables import SCHEMAS, table_path
 
-BATCH = "batch_id"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -30,34 +29,9 @@ class Ledger:
         self.spark = spark
         self.root = state_path(spark, "streams", job, source_tag(table_path(data_dir, table)))
         self.checkpoint = f"{self.root}/checkpoint"
-        self.seen_path = f"{self.root}/seen"
         self.result_path = f"{self.root}/result"
         self.versions_path = f"{self.root}/versions"
 
-    # -- rows seen so far -------------------------------------------------
-    def seen_before(self, batch_id: int) -> DataFrame | None:
-        seen = read_or_none(self.spark, self.seen_path)
-        return None if seen is None else seen.where(F.col(BATCH) < batch_id).drop(BATCH)
-
-    def add_new_distinct(self, batch: DataFrame, batch_id: int, key_cols: Sequence[str] | None = None) -> DataFrame:
-        """Store and return the batch's distinct rows not seen in earlier batches.
-
-        Rows are compared on ``key_cols`` (default: all columns, nulls equal).
-        """
-        cols = list(key_cols or batch.columns)
-        fresh = batch.dropDuplicates(cols)
-        seen = self.seen_before(batch_id)
-        if seen is not None:
-            cond = reduce(lambda a, b: a & b, [fresh[c].eqNullSafe(seen[c]) for c in cols])
-            fresh = fresh.join(seen, cond, "left_anti")
-        fresh.write.mode("overwrite").parquet(f"{self.seen_path}/{BATCH}={batch_id}")
-        return self.spark.read.parquet(f"{self.seen_path}/{BATCH}={batch_id}")
-
-    def all_seen(self, batch_id: int) -> DataFrame:
-        seen = read_or_none(self.spark, self.seen_path)
-        return seen.where(F.col(BATCH) <= batch_id).drop(BATCH)
-
-    # -- versioned result ------------------------------------------------------
     def _version(self, before: int | None = None) -> DataFrame | None:
         """The newest result, or the newest one from before a batch; it may be empty."""
         written = read_or_none(self.spark, self.versions_path)
@@ -81,7 +55,7 @@ class Ledger:
         return self._version()
 
 
-def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_trigger: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_trigger: int) -> DataFrame:
     """The table in ``data_dir`` as a file stream under the declared schema.
 
     The table may be one Parquet file, a folder of part files, or several of
@@ -92,11 +66,18 @@ def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_trigg
 
 
 def run_until_caught_up(stream: DataFrame, ledger: Ledger, handle: Callable[[DataFrame, int], None]) -> None:
-    """Process everything available now, then stop; a later call resumes from the checkpoint."""
-    q = (stream.writeStream.foreachBatch(handle).option("checkpointLocation", ledger.checkpoint)
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
+    """Process everything available now, then stop; a later call resumes from the checkpoint.
 
-
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
+    What the stream remembers lies in RocksDB, on the executors' disks and in
+    the checkpoint, so a batch looks up its own keys only and memory doesn't
+    limit the history.
+    """
+    conf = stream.sparkSession.conf
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, ROCKSDB)
+    try:
+        query = (stream.writeStream.foreachBatch(handle).option("checkpointLocation", ledger.checkpoint)
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
+    finally:
+        conf.set(STATE_STORE, before)
