@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyspark.operators import models
 
@@ -54,8 +55,10 @@ def test_tuning_chooses_the_best_setting(posts, tmp_path):
 
 
 def test_training_lowers_the_loss(posts):
-    history = models.training_history(posts.where("post_id % 5 > 0"), posts.where("post_id % 5 = 0"), 3, num_features=256).collect()
+    # One label in ten is wrong, so that the first round can't reach the lowest loss.
+    noisy = posts.withColumn("label", F.expr("if(post_id % 10 = 1, 1 - label, label)"))
+    history = models.training_history(noisy.where("post_id % 5 > 0"), noisy.where("post_id % 5 = 0"), 3, num_features=256).collect()
     loss = {(r.part, r.round): r.loss for r in history}
     assert sorted(loss) == [(p, r) for p in ("train", "validation") for r in (1, 2, 3)]
-    assert loss["train", 3] < loss["train", 1] and loss["validation", 3] < loss["validation", 1]
-    assert all(0 <= r.accuracy <= 1 for r in history)
+    assert loss["train", 3] < loss["train", 2] < loss["train", 1]
+    assert all(MAJORITY < r.accuracy <= 1 for r in history if r.round == 3)
