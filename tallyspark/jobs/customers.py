@@ -109,3 +109,7 @@ def approx_value_quantiles(spark, data_dir):
 
 def customer_interorder_gaps(spark, data_dir):
     return customers.interorder_gaps(read_table(spark, data_dir, "customer_orders"))
+
+
+def customer_rfm_segments(spark, data_dir):
+    return customers.rfm_segments(load_orders(spark, data_dir))

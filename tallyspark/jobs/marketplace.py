@@ -88,3 +88,7 @@ def hot_tasker_share(spark, data_dir, k: int = 10):
 
 def tasker_rate_band_conversion(spark, data_dir):
     return market.rate_band_conversion(load_impressions(spark, data_dir))
+
+
+def tasker_hires_vs_expected(spark, data_dir):
+    return market.hires_vs_expected(load_impressions(spark, data_dir))

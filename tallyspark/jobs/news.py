@@ -135,3 +135,12 @@ def training_history(spark, data_dir, rounds: int = 8):
 def topic_confusion_matrix(spark, data_dir):
     corpus, docs = _labelled_tokens(spark, data_dir)
     return models.confusion_matrix(_classify(spark, data_dir, docs), corpus.select("label", "topic").distinct())
+
+
+def training_minibatches(spark, data_dir, batch_size: int = 40, seed: int = 42):
+    corpus, tokens = _tokens(spark, data_dir)
+    train = _train_tokens(corpus, tokens)
+    encoded = text.encode_tokens(train, text.build_vocabulary(train)).join(corpus.select("post_id", "label"), "post_id")
+    # Only ids are shuffled into order; the sequences join by id afterwards.
+    places = text.minibatches(train.select("post_id"), batch_size, seed)
+    return places.join(encoded, "post_id").select("post_id", "position", "batch", "label", "token_ids")

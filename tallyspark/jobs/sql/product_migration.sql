@@ -2,7 +2,7 @@
 WITH acq AS (
   SELECT customer_id, month_of AS acq_month, product AS start_product FROM (
     SELECT customer_id, month_of, product,
-           row_number() OVER (PARTITION BY customer_id ORDER BY month_of, product) AS rn
+           row_number() OVER (PARTITION BY customer_id ORDER BY month_of, lower(trim(product)), product) AS rn
     FROM subscriber_months WHERE new_subscriber = 1) WHERE rn = 1),
 mv AS (SELECT DISTINCT a.customer_id, lower(trim(a.start_product)) AS product__n, lower(trim(s.product)) AS p
        FROM acq a JOIN subscriber_months s ON s.customer_id = a.customer_id AND s.month_of > a.acq_month

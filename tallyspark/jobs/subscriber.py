@@ -222,3 +222,11 @@ def churn_reason_mix(spark, data_dir):
 
 def cohort_revenue_retention(spark, data_dir):
     return cohort.cohort_revenue_retention(load_panel(spark, data_dir))
+
+
+def monthly_revenue_bridge(spark, data_dir):
+    return panel.monthly_revenue_bridge(load_panel(spark, data_dir))
+
+
+def subscriber_survival(spark, data_dir):
+    return panel.subscriber_survival(load_panel(spark, data_dir))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.operators import commerce
-from tallyspark.sources.sinks import replace_table, store_once
+from tallyspark.sources.exchange import exchange_as_text
+from tallyspark.sources.sinks import new_version, replace_table, store_once
 from tallyspark.sources.tables import read_table
 
 
@@ -87,3 +88,14 @@ def link_integrity_report(spark, data_dir):
 def orders_before_registration(spark, data_dir):
     orders, users, bridge, _ = _model(spark, data_dir)
     return commerce.orders_before_registration(commerce.order_user_fact(orders, users, bridge))
+
+
+def acquisition_source_value(spark, data_dir):
+    orders, users, bridge, _ = _model(spark, data_dir)
+    return commerce.acquisition_source_value(orders, users, bridge)
+
+
+def order_text_exchange(spark, data_dir):
+    """The accepted orders, written as comma-separated text for other systems and read back from it."""
+    orders, _ = commerce.load_orders(read_table(spark, data_dir, "order_sheet"))
+    return exchange_as_text(orders, new_version(spark, "order_text", data_dir))

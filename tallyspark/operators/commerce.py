@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions.dates import serial_to_date
+from tallyspark.plans.spelling import relabel, with_norm
 
 DELIVERED_OR_SHIPPING = ["order: delivered", "order: shipping"]
 RETURNED = "order: returned"
@@ -156,3 +157,19 @@ def orders_before_registration(fact: DataFrame) -> DataFrame:
     return fact.where(F.col("order_date") < F.col("registration_date")).select(
         "order_id", "user_id", "order_date", "registration_date",
         F.datediff("registration_date", "order_date").alias("days_early"))
+
+
+def acquisition_source_value(orders: DataFrame, users: DataFrame, bridge: DataFrame) -> DataFrame:
+    """What the registrations from each source are worth: buyers, sales, sales value and share returned."""
+    sale, back = is_sale(), _status() == RETURNED
+    per_user = (bridge.join(orders.select("order_id", "status", "order_amount"), "order_id").groupBy("user_id")
+                .agg(F.count_if(sale).alias("sales"), F.count_if(back).alias("returns"),
+                     F.sum(F.when(sale, F.col("order_amount"))).alias("amount")))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0))
+    sources = (with_norm(users, "source").join(per_user, "user_id", "left").groupBy("source__n")
+               .agg(F.count(F.lit(1)).alias("registrations"), F.count_if(F.col("sales") > 0).alias("buyers"),
+                    total("sales").alias("sales"), total("amount").alias("sales_value"), total("returns").alias("returns")))
+    return relabel(sources, users, "source").select(
+        "source", "registrations", "buyers", "sales", "sales_value",
+        F.try_divide("returns", F.col("sales") + F.col("returns")).alias("returned_share"),
+        (F.col("sales_value") / F.col("registrations")).alias("value_per_registration"))

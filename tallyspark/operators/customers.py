@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.dates import week_label
+from tallyspark.plans.ranks import cumulative_before
+from tallyspark.sources.sinks import store_once
 
 
 def typed_orders(raw: DataFrame) -> DataFrame:
@@ -84,3 +86,30 @@ def interorder_gaps(orders: DataFrame) -> DataFrame:
     return sums.select("customer_id", "gender", "order_count", "min_gap", "median_gap", (s / g).alias("mean_gap"), "max_gap",
                        F.sqrt(F.try_divide(g * q - s * s, g * (g - 1))).alias("std_gap"),
                        F.date_diff(latest, "last").alias("days_since_last"))
+
+
+def rfm_segments(orders: DataFrame, levels: int = 5) -> DataFrame:
+    """Scores from 1 to ``levels`` for how recently, how often and for how much each customer ordered.
+
+    A score is 1 + floor(levels * share of customers that are strictly worse),
+    so equal customers get equal scores.  The shares come from running counts
+    over the different values; what goes back to the customers is the least
+    value of each score, ``3 * levels`` numbers at most.
+    """
+    latest = orders.agg(F.to_date(F.max("order_ts"))).scalar()
+    customers = store_once(orders.distinct().groupBy("customer_id").agg(
+        F.date_diff(latest, F.to_date(F.max("order_ts"))).alias("recency_days"), F.count(F.lit(1)).alias("order_count"),
+        F.round(F.sum("value"), 2).alias("total_value")), "customer-measures")
+    measures = {"recency": -F.col("recency_days").cast("double"), "frequency": F.col("order_count").cast("double"),
+                "value": F.col("total_value")}
+    counts = (customers.select(F.inline(F.array(*[F.struct(F.lit(m).alias("measure"), c.alias("v")) for m, c in measures.items()])))
+              .groupBy("measure", "v").agg(F.count(F.lit(1)).alias("n")))
+    everyone = customers.agg(F.count(F.lit(1))).scalar()
+    score = (F.lit(1) + F.floor(F.lit(levels) * F.col("before_n") / everyone)).cast("int")
+    steps = (cumulative_before(counts, "v", ["n"], ["measure"]).groupBy("measure", score.alias("score"))
+             .agg(F.min("v").alias("least")).agg(F.collect_list(F.struct("measure", "score", "least"))).scalar())
+    reached = lambda m, v: F.array_max(F.transform(
+        F.filter("_steps", lambda s: (s["measure"] == m) & (s["least"] <= v)), lambda s: s["score"]))
+    scores = [f"{m}_score" for m in measures]
+    return (customers.withColumn("_steps", steps).withColumns({s: reached(m, measures[m]) for s, m in zip(scores, measures)})
+            .drop("_steps").withColumn("segment", F.concat(*[F.col(s).cast("string") for s in scores])))

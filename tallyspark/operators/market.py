@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyspark.sources.sinks import store_once
+
 MEASURES = ["position", "hourly_rate", "num_completed_tasks"]
 
 
@@ -184,3 +186,16 @@ def rate_band_conversion(imp: DataFrame, width: float = 5.0) -> DataFrame:
     return (per_tasker.groupBy("category", "band_low")
             .agg(F.sum("shown").alias("shown"), F.count("tasker_id").alias("taskers"), F.sum("hires").alias("hires"))
             .withColumn("hire_rate", F.col("hires") / F.col("shown")))
+
+
+def hires_vs_expected(imp: DataFrame) -> DataFrame:
+    """Each tasker's hires beside what its display positions alone would bring; repeated rows count once."""
+    cells = store_once(imp.where(F.col("tasker_id").isNotNull() & F.col("position").isNotNull()).distinct()
+                       .groupBy("tasker_id", "position")
+                       .agg(F.count(F.lit(1)).alias("shown"), F.coalesce(F.sum("hired"), F.lit(0)).alias("hires")), "tasker-positions")
+    # Stored, so that Spark knows how small it is and needn't shuffle by position.
+    rates = store_once(cells.groupBy("position").agg((F.sum("hires") / F.sum("shown")).alias("rate")), "position-rates")
+    return (cells.join(rates, "position").groupBy("tasker_id")
+            .agg(F.sum("shown").alias("shown"), F.sum("hires").alias("hires"),
+                 F.sum(F.col("shown") * F.col("rate")).alias("expected_hires"))
+            .withColumn("hire_ratio", F.try_divide("hires", "expected_hires")))

@@ -20,6 +20,7 @@ from tallyspark.functions.dates import month_offset
 from tallyspark.functions.text import norm
 from tallyspark.plans.distinct import distinct_counts
 from tallyspark.plans.spelling import relabel, with_norm
+from tallyspark.sources.sinks import store_once
 
 PRODUCTS = {"simple_start": "simple start", "essentials": "essentials", "plus": "plus"}
 SIGNUP_TYPES = {"appstore": "appstore", "buy_now": "buy now", "retail": "retail", "trial": "trial",
@@ -148,7 +149,7 @@ def product_migration(panel: DataFrame) -> DataFrame:
     aggregate per customer replaces the theta self-join of the naive form.
     """
     acq = (_new_rows(panel).groupBy("customer_id")
-           .agg(F.min(F.struct("month_of", "product")).alias("a"))
+           .agg(F.min(F.struct("month_of", F.col("product").isNull(), norm("product").alias("name"), "product")).alias("a"))
            .select("customer_id", F.col("a.month_of").alias("acq_month"), F.col("a.product").alias("start_product")))
     moves = (panel.select("customer_id", "month_of", norm("product").alias("p"))
              .join(acq, "customer_id")
@@ -372,3 +373,60 @@ def churn_reason_mix(panel: DataFrame) -> DataFrame:
                            "open_share": F.try_divide("open_months", totals.select("o").scalar())})
     return relabel(mix, panel, "product", "channel").select(
         "product", "channel", "churned", "churned_share", "open_months", "open_share")
+
+
+def monthly_revenue_bridge(panel: DataFrame) -> DataFrame:
+    """How revenue moves from each month to the next: new, returned, expanded, reduced and lost.
+
+    Only months in which a customer has revenue enter its window; a loss is
+    booked in the first month present after them.
+    """
+    revenue = (panel.groupBy("customer_id", "month_of").agg(F.sum("revenue").alias("r"))
+               .where(F.col("month_of").isNotNull() & (F.col("r") != 0)))
+    # One row per month: small enough for a window over all of them.
+    by_month = Window.partitionBy(F.lit(0)).orderBy("month_of")
+    months = store_once(panel.where(F.col("month_of").isNotNull()).select("month_of").distinct()
+                        .withColumns({"previous": F.lag("month_of").over(by_month), "following": F.lead("month_of").over(by_month)}),
+                        "months")
+    own = Window.partitionBy("customer_id").orderBy("month_of")
+    steps = (revenue.withColumns({"last": F.lag(F.struct("month_of", "r")).over(own), "next": F.lead("month_of").over(own)})
+             .join(months, "month_of"))
+    went_on = F.col("last.month_of") == F.col("previous")
+    change = F.col("r") - F.col("last.r")
+    kind = (F.when(F.col("last").isNull(), "new_revenue").when(~went_on, "returned_revenue")
+            .when(change > 0, "expansion").otherwise("contraction"))
+    lost = F.col("following").isNotNull() & ~F.col("next").eqNullSafe(F.col("following"))
+    booked = steps.select(F.inline(F.array(
+        F.struct("month_of", kind.alias("kind"), F.when(went_on, change).otherwise(F.col("r")).alias("amount"), F.col("r").alias("closing")),
+        F.struct(F.when(lost, F.col("following")).alias("month_of"), F.lit("lost_revenue").alias("kind"),
+                 (-F.col("r")).alias("amount"), F.lit(0.0).alias("closing")))))
+    kinds = ["new_revenue", "returned_revenue", "expansion", "contraction", "lost_revenue"]
+    sums = booked.where(F.col("month_of").isNotNull()).groupBy("month_of").agg(
+        *[F.sum(F.when(F.col("kind") == k, F.col("amount"))).alias(k) for k in kinds], F.sum("closing").alias("closing"))
+    filled = months.join(sums, "month_of", "left").na.fill(0.0, [*kinds, "closing"])
+    return filled.select("month_of", F.lag("closing", 1, 0.0).over(by_month).alias("opening"), *kinds, "closing")
+
+
+def subscriber_survival(panel: DataFrame) -> DataFrame:
+    """Share of subscribers not yet cancelled k months after their start, by starting product (Kaplan-Meier).
+
+    One aggregate per customer; the rest works on one row per product and month offset.
+    """
+    opened = F.when(F.col("open_subscriber") == 1, F.struct("month_of", F.col("product").isNull(), norm("product").alias("p")))
+    customers = panel.groupBy("customer_id").agg(
+        F.min(opened).alias("start"), F.max("month_of").alias("latest"),
+        F.collect_set(F.when(F.col("net_attrition") == -1, F.col("month_of"))).alias("left")).where(F.col("start").isNotNull())
+    gone = F.array_min(F.filter("left", lambda m: m > F.col("start.month_of")))
+    spans = customers.select(F.col("start.p").alias("product__n"), gone.isNotNull().cast("long").alias("gone"),
+                             month_offset(F.coalesce(gone, "latest"), "start.month_of").alias("month_offset"))
+    ends = spans.groupBy("product__n", "month_offset").agg(F.count(F.lit(1)).alias("n"), F.sum("gone").alias("gone"))
+    longest = ends.groupBy("product__n").agg(F.max("month_offset").alias("longest"), F.collect_list(
+        F.struct("month_offset", "n", "gone")).alias("ends"))
+    total = lambda ends, field: F.aggregate(ends, F.lit(0).cast("long"), lambda s, e: s + e[field])
+    grid = longest.select("product__n", "ends", F.explode(F.sequence(F.lit(0), "longest")).alias("month_offset")).select(
+        "product__n", "month_offset",
+        total(F.filter("ends", lambda e: e["month_offset"] >= F.col("month_offset")), "n").alias("at_risk"),
+        total(F.filter("ends", lambda e: e["month_offset"] == F.col("month_offset")), "gone").alias("cancelled"))
+    so_far = Window.partitionBy("product__n").orderBy("month_offset")
+    survival = grid.withColumn("survival", F.product(1 - F.col("cancelled") / F.col("at_risk")).over(so_far))
+    return relabel(survival, panel, "product").select("product", "month_offset", "at_risk", "cancelled", "survival")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.text import WS_RUN, is_blank, strip_ws
-from tallyspark.plans.ranks import global_index
+from tallyspark.plans.ranks import cumulative_before, global_index
 from tallyspark.sources.sinks import store_once
 
 PATH_PATTERN = r"^news/([^/]+)/([^/]+)/"
@@ -159,6 +159,14 @@ def train_validation_split(corpus: DataFrame, fraction: float = 0.2, seed: int =
         "post_id", F.when(bucket < int(fraction * 1_000_000), "validation").otherwise("train").alias("part"))
 
 
+def minibatches(encoded: DataFrame, batch_size: int = 40, seed: int = 42) -> DataFrame:
+    """Add ``position`` (from 1, in shuffled order) and ``batch``; the order follows from post ids and seed alone."""
+    keyed = encoded.withColumns({"_order": F.xxhash64(F.lit(seed), "post_id"), "_one": F.lit(1).cast("long")})
+    placed = cumulative_before(keyed, "_order", ["_one"]).withColumn("position", F.col("before__one") + 1)
+    return (placed.withColumn("batch", F.floor((F.col("position") - 1) / batch_size) + 1)
+            .drop("_order", "_one", "before__one"))
+
+
 def duplicate_posts(posts: DataFrame) -> DataFrame:
     """Posts whose exact content also appears under another post.
 
