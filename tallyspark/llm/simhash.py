@@ -190,16 +190,13 @@ def verified_links(found: DataFrame, max_bits: int) -> DataFrame:
             .groupBy("bucket").applyInArrow(compare, "a long, b long"))
 
 
-def near_duplicate_groups(fingerprints: DataFrame, max_bits: int = 4, doc_id: str = "doc_id") -> DataFrame:
-    """Rows of ``fingerprints`` (``doc_id``, ``simhash``) with ``component_id`` and ``chosen``.
-
-    Documents link when their fingerprints differ in at most ``max_bits``
-    bits; ``component_id`` is the smallest id reachable over links, itself
-    included.  Equal fingerprints are searched for once, however many
-    documents share them.  Documents without an id count as links; a component
-    of only such documents has a null ``component_id``.  ``chosen`` marks the
-    rows with the id and fingerprint that stand for a component: one row,
-    unless rows repeat.
+def fingerprint_groups(fingerprints: DataFrame, max_bits: int = 4, doc_id: str = "doc_id") -> DataFrame:
+    """(simhash, component_id, chosen): one row per different fingerprint of ``fingerprints`` (``doc_id``, ``simhash``).
+
+    Fingerprints link when they differ in at most ``max_bits`` bits, and
+    ``component_id`` is the smallest id reachable over links.  It is null if no
+    document of the component has an id.  ``chosen`` marks the fingerprint of
+    the document with that id.
     """
     firsts = stored(fingerprints.groupBy(F.col("simhash").alias("fp")).agg(F.min(doc_id).alias("first")), "simhash")
     prints = firsts.select("fp")
@@ -211,16 +208,29 @@ def near_duplicate_groups(fingerprints: DataFrame, max_bits: int = 4, doc_id: st
         member = components(links).withColumnRenamed("node", "fp")
         placed = firsts.join(member, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
     least = placed.groupBy("component").agg(F.min(F.when(F.col("first").isNotNull(), F.struct("first", "fp"))).alias("least"))
-    groups = placed.join(least, "component").select(F.col("fp").alias("simhash"), F.col("least.first").alias("component_id"),
-                                                    (F.col("least.fp") == F.col("fp")).alias("chosen"))
-    return (fingerprints.join(groups, "simhash", "left")
-            .withColumn("chosen", F.coalesce(F.col("chosen") & (F.col(doc_id) == F.col("component_id")), F.lit(False))))
+    return placed.join(least, "component").select(F.col("fp").alias("simhash"), F.col("least.first").alias("component_id"),
+                                                  (F.col("least.fp") == F.col("fp")).alias("chosen"))
 
 
-def simhash_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """(doc_id, text_key, simhash, component_id, chosen) for each row of ``docs`` (doc_id, text)."""
+def near_duplicate_groups(fingerprints: DataFrame, max_bits: int = 4, doc_id: str = "doc_id") -> DataFrame:
+    """Rows of ``fingerprints`` (``doc_id``, ``simhash``) with the ``component_id`` of their fingerprint.
+
+    Equal fingerprints are searched for once, however many documents share
+    them.  Documents without an id count as links; a component of only such
+    documents has a null ``component_id``.
+    """
+    return fingerprints.join(fingerprint_groups(fingerprints, max_bits, doc_id).drop("chosen"), "simhash", "left")
+
+
+def add_fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """(doc_id, text_key, simhash) for each row of ``docs`` (doc_id, text), stored."""
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    return near_duplicate_groups(stored(add_simhash(keyed, shingle_words).drop("text"), "fingerprints"), max_bits)
+    return stored(add_simhash(keyed, shingle_words).drop("text"), "fingerprints")
+
+
+def simhash_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
+    """(doc_id, text_key, simhash, component_id) for each row of ``docs`` (doc_id, text)."""
+    return near_duplicate_groups(add_fingerprints(docs, shingle_words), max_bits)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
@@ -230,7 +240,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int
     the same id, each is judged by its own text.  Documents without an id
     can't be told apart and all stay.
     """
-    chosen = (simhash_groups(docs, shingle_words, max_bits).where("chosen").groupBy("doc_id", "simhash")
+    prints = add_fingerprints(docs, shingle_words)
+    # Joined by id too: a fingerprint that many documents share is no hot key then.
+    first = fingerprint_groups(prints, max_bits).where("chosen").select(F.col("component_id").alias("doc_id"), "simhash")
+    chosen = (prints.join(first, ["doc_id", "simhash"]).groupBy("doc_id", "simhash")
               .agg(F.min("text_key").alias("_text_key"), F.count(F.lit(1)).alias("_copies")).drop("simhash"))
 
     def pick(d: DataFrame) -> DataFrame:
