@@ -2,8 +2,8 @@
 
 A vocabulary learned from text packs ordinary words into few tokens.  Random
 strings break into many, so few characters per token mark a likely key.
-Digests, UUIDs, numbers and names of things are random-looking but known, and
-are left out of that test.
+Digests, UUIDs, numbers, alphabets and sequences of few letters (as of DNA) are
+random-looking but known, and are left out of that test.  Names have to pass it.
 """
 
 from __future__ import annotations
@@ -31,11 +31,24 @@ KNOWN = re.compile(
     r"(?i:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"  # digests
     r"|[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12})"  # UUIDs
     r"|[0-9+/_=-]+"  # numbers, dates, rules
-    r"|[A-Za-z+/_=-]+"  # words, paths and names without digits
-    r"|([A-Za-z]+[0-9]{0,4}[/_=-]+)*[A-Za-z]*[0-9]{0,4}")  # names with a version or year
+    r"|(?i:abcdefghijklmnopqrstuvwxyz)+")
+#: A string of 20 or more characters with no more different ones than this is no key.
+FEW_CHARS = 5
 CHARS_PER_TOKEN = 2.2
 
 
+def looks_random(string: str, encoding: tiktoken.Encoding, chars_per_token: float = CHARS_PER_TOKEN) -> bool:
+    """Whether a candidate breaks into many tokens.
+
+    Capitals alone, as in names of constants, are judged as small letters,
+    since the vocabulary has few words in capitals.
+    """
+    if KNOWN.fullmatch(string) or len(set(string)) <= FEW_CHARS:
+        return False
+    plain = string.lower() if string.isupper() and not any(map(str.isdigit, string)) else string
+    return len(plain) < chars_per_token * len(encoding.encode_ordinary(plain))
+
+
 @lru_cache(maxsize=2)
 def tokenizer(ranks: bytes) -> tiktoken.Encoding:
     """A tiktoken encoding from the content of a rank file, built once per worker process."""
@@ -63,8 +76,7 @@ def find_secrets(text: str | None, encoding: tiktoken.Encoding,
     found += [(*m.span(), 2) for m in HEX.finditer(text)]
     for m in CANDIDATE.finditer(text):
         s, e = m.span()
-        if (not KNOWN.fullmatch(m[0]) and not any(a < e and s < b for a, b, _ in found)
-                and e - s < chars_per_token * len(encoding.encode_ordinary(m[0]))):
+        if not any(a < e and s < b for a, b, _ in found) and looks_random(m[0], encoding, chars_per_token):
             found.append((s, e, 3))
     return [(s, e, KINDS[k]) for s, e, k in sorted(found, key=lambda x: (x[0], x[2], x[1]))]
 
