@@ -196,7 +196,7 @@ def fingerprint_groups(fingerprints: DataFrame, max_bits: int = 4, doc_id: str =
     Fingerprints link when they differ in at most ``max_bits`` bits, and
     ``component_id`` is the smallest id reachable over links.  It is null if no
     document of the component has an id.  ``chosen`` marks the fingerprint of
-    the document with that id.
+    the document with that id, or else the smallest fingerprint.
     """
     firsts = stored(fingerprints.groupBy(F.col("simhash").alias("fp")).agg(F.min(doc_id).alias("first")), "simhash")
     prints = firsts.select("fp")
@@ -207,7 +207,7 @@ def fingerprint_groups(fingerprints: DataFrame, max_bits: int = 4, doc_id: str =
         links = verified_links(probes(prints, allocate(bit_agreement(prints), n, max_bits)), max_bits)
         member = components(links).withColumnRenamed("node", "fp")
         placed = firsts.join(member, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
-    least = placed.groupBy("component").agg(F.min(F.when(F.col("first").isNotNull(), F.struct("first", "fp"))).alias("least"))
+    least = placed.groupBy("component").agg(F.min(F.struct(F.col("first").isNull(), "first", "fp")).alias("least"))
     return placed.join(least, "component").select(F.col("fp").alias("simhash"), F.col("least.first").alias("component_id"),
                                                   (F.col("least.fp") == F.col("fp")).alias("chosen"))
 
@@ -237,18 +237,23 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int
     """``docs`` with one document of each near-duplicate group, the one with the smallest ``doc_id``.
 
     Repeated rows of that document are dropped too.  If different texts carry
-    the same id, each is judged by its own text.  Documents without an id
-    can't be told apart and all stay.
+    the same id, each is judged by its own text.  A document without an id
+    stays only if its whole group has none, and then one text of the group does.
     """
     prints = add_fingerprints(docs, shingle_words)
     # Joined by id too: a fingerprint that many documents share is no hot key then.
-    first = fingerprint_groups(prints, max_bits).where("chosen").select(F.col("component_id").alias("doc_id"), "simhash")
+    first = stored(fingerprint_groups(prints, max_bits).where("chosen")
+                   .select(F.col("component_id").alias("doc_id"), "simhash"), "chosen-fingerprints")
     chosen = (prints.join(first, ["doc_id", "simhash"]).groupBy("doc_id", "simhash")
               .agg(F.min("text_key").alias("_text_key"), F.count(F.lit(1)).alias("_copies")).drop("simhash"))
+    # Without ids, equal fingerprints are merged before the join for the same reason.
+    nameless = (prints.where("doc_id IS NULL").groupBy("simhash").agg(F.min("text_key").alias("_text_key"))
+                .join(first.where("doc_id IS NULL").select("simhash"), "simhash").drop("simhash"))
 
     def pick(d: DataFrame) -> DataFrame:
         kept = d.withColumn("_text_key", F.xxhash64("text")).join(chosen, ["doc_id", "_text_key"])
         return (kept.where("_copies = 1").unionByName(kept.where("_copies > 1").dropDuplicates(["doc_id", "_text_key"]))
-                .unionByName(d.where("doc_id IS NULL"), allowMissingColumns=True))
+                .unionByName(d.where("doc_id IS NULL").withColumn("_text_key", F.xxhash64("text"))
+                             .dropDuplicates(["_text_key"]).join(nameless, "_text_key"), allowMissingColumns=True))
 
     return beside(docs, ["_text_key", "_copies"], pick)

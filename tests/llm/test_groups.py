@@ -103,7 +103,7 @@ def test_one_document_of_each_group_stays(odd_docs):
     kept = simhash.drop_near_duplicates(odd_docs)
     ids = [r.doc_id for r in kept.collect()]
     assert kept.columns == odd_docs.columns
-    assert ids.count(None) == 2 and ids.count(10) == 1 and ids.count(11) == 0 and ids.count(2) <= 1
+    assert ids.count(None) == 1 and ids.count(10) == 1 and ids.count(11) == 0 and ids.count(2) <= 1
     assert ids.count(3) == 1 and not {4, 5} & set(ids)
     assert simhash.drop_near_duplicates(odd_docs.limit(0)).count() == 0
 
@@ -116,6 +116,16 @@ def test_texts_that_share_an_id_are_judged_apart(spark):
     assert got == sorted({(5, text("a")), (5, text("b")), (3, text("c"))})
 
 
+def test_documents_without_an_id_are_judged_by_their_text(spark):
+    text = lambda word: " ".join(f"{word}{i}" for i in range(80))
+    near = text("b") + " end"
+    rows = [(None, text("a")), (4, text("a")), (None, text("b")), (None, text("b")), (None, near), (None, text("c")), (None, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = simhash.drop_near_duplicates(docs, 4, 12).collect()
+    kept = sorted((r.doc_id or 0, (r.text or " ")[0]) for r in got)
+    assert kept == [(0, " "), (0, "b"), (0, "c"), (4, "a")]
+
+
 def test_components_of_chains_and_stars(spark):
     pairs = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 150)] + [(7, 7), (None, 3), (200, 150)]
     got = {r.node: r.component for r in links.components(spark.createDataFrame(pairs, "a long, b long")).collect()}
