@@ -1,9 +1,8 @@
 """Remove long passages that occur more than once anywhere in a corpus.
 
-The suffixes of all texts are compared by prefix doubling: suffixes are ranked
-by a prefix, the ranks are paired with what a longer prefix adds, and each
-round drops suffixes whose rank is unique, until the prefix is as long as the
-passages sought.  Here the prefixes grow from 145 to 385 to 400 bytes.
+Suffixes are compared by hashes of their prefixes.  Each round hashes a longer
+prefix anew and drops suffixes whose hash is unique, until the prefix is as long
+as the passages sought.  Here the prefixes grow from 145 to 385 to 400 bytes.
 
 To rank every byte position would take many times the corpus in shuffles.  So
 the first round ranks one suffix for a whole run of passages: every 400-byte
