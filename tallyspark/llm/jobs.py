@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import bpe, mixing, ngram_model, quality, repeats, secret_scan, simhash, token_tree, vectors
+from tallyspark.llm import (bpe, collocations, decontamination, lexical_search, mixing, ngram_model, quality, repeats,
+                            secret_scan, simhash, token_tree, vectors)
 
 
 def documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -86,3 +87,20 @@ def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash of each document over 4-word shingles, and its group at 4 differing bits."""
     return simhash.simhash_groups(documents(spark, data_dir, "doc_id", "text"), 4, 4).select(
         "doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def ranked_lexical_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return lexical_search.rank_documents(documents(spark, data_dir, "doc_id", "text"), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in passages of 10 words of benchmark items, and in which items."""
+    found = decontamination.find_test_passages(documents(spark, data_dir, "doc_id", "text"), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language that occur at least 100 times."""
+    return collocations.collocations(documents(spark, data_dir, "lang", "text"))
