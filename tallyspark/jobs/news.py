@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.operators import models, text
+from tallyspark.operators.word_vectors import train_word_vectors
 from tallyspark.session import source_tag, state_path
-from tallyspark.sources.sinks import replace_table
+from tallyspark.sources.folders import read_text_folder, write_text_folder
+from tallyspark.sources.sinks import derived_table, input_state, new_version, replace_table, store_once
 from tallyspark.sources.tables import read_table, table_path
 
 
 CORPUS_TABLE = "news_corpus"
 TOKENS_TABLE = "news_tokens"
+VECTORS_TABLE = "word_vectors"
 PREDICTIONS_TABLE = "topic_predictions"
 
 
@@ -32,6 +35,25 @@ def news_corpus_load(spark, data_dir):
     return replace_table(_corpus(spark, data_dir), CORPUS_TABLE, data_dir)
 
 
+def news_folder_load(spark, data_dir):
+    """Posts written as one text file each, below folders for split and topic, and read back from there.
+
+    The same files also run as a stream into the table ``news_folder_stream``,
+    as they would when messages keep arriving.  Every run has a folder of its
+    own.  Posts without an id, or without split and topic in their path, have
+    no place in it.
+    """
+    part = lambda i: F.regexp_extract("file_path", text.PATH_PATTERN, i)
+    posts = load_posts(spark, data_dir).select(part(1).alias("split"), part(2).alias("topic"), "post_id", "content")
+    root = new_version(spark, "news_folder", data_dir)
+    write_text_folder(posts.where("split != '' AND topic != '' AND post_id IS NOT NULL"), f"{root}/files")
+    stream = read_text_folder(spark, f"{root}/files", stream=True)
+    (stream.writeStream.trigger(availableNow=True).option("checkpointLocation", f"{root}/progress")
+     .start(f"{root}/stream", format="parquet").awaitTermination())
+    spark.read.schema(stream.schema).parquet(f"{root}/stream").createOrReplaceTempView("news_folder_stream")
+    return read_text_folder(spark, f"{root}/files")
+
+
 def rake_phrases(spark, data_dir):
     return text.rake_phrases(text.parse_posts(load_posts(spark, data_dir))) \
         .select("post_id", "phrase", "occurrences", "score")
@@ -42,10 +64,10 @@ def rake_clean_text(spark, data_dir):
 
 
 def _tokens(spark, data_dir):
-    """The loaded corpus and its cleaned tokens, stored as working tables so that
-    later steps read them instead of re-running the text pipeline."""
-    corpus = replace_table(_corpus(spark, data_dir), CORPUS_TABLE, data_dir)
-    return corpus, replace_table(text.rake_clean_tokens(corpus), TOKENS_TABLE, data_dir)
+    """The loaded corpus and its cleaned tokens, built once for each state of the posts and then read again."""
+    state = input_state(load_posts(spark, data_dir))
+    corpus = derived_table(lambda: _corpus(spark, data_dir), CORPUS_TABLE, data_dir, state)
+    return corpus, derived_table(lambda: text.rake_clean_tokens(corpus), TOKENS_TABLE, data_dir, state)
 
 
 def _train_tokens(corpus, tokens):
@@ -81,25 +103,26 @@ def duplicate_posts(spark, data_dir):
     return text.duplicate_posts(load_posts(spark, data_dir))
 
 
-def _word_model(spark, data_dir):
+def _word_vectors(spark, data_dir):
+    """The vectors learned from the training posts, stored and read back, with the corpus and its tokens."""
     corpus, tokens = _tokens(spark, data_dir)
-    return models.train_word_vectors(_train_tokens(corpus, tokens), _model_dir(spark, data_dir, "word2vec")), corpus, tokens
+    learn = lambda: train_word_vectors(_train_tokens(corpus, tokens), models.VECTOR_SIZE)
+    return derived_table(learn, VECTORS_TABLE, data_dir, input_state(load_posts(spark, data_dir))), corpus, tokens
 
 
 def word_embeddings(spark, data_dir):
-    model, _, _ = _word_model(spark, data_dir)
-    return models.word_vectors(model)
+    return _word_vectors(spark, data_dir)[0]
 
 
 def embedding_matrix(spark, data_dir):
-    model, corpus, tokens = _word_model(spark, data_dir)
-    vocab = text.build_vocabulary(_train_tokens(corpus, tokens))
-    return models.embedding_matrix(vocab, models.word_vectors(model))
+    vectors, corpus, tokens = _word_vectors(spark, data_dir)
+    return models.embedding_matrix(text.build_vocabulary(_train_tokens(corpus, tokens)), vectors)
 
 
 def _labelled_tokens(spark, data_dir):
-    corpus, tokens = _tokens(spark, data_dir)
-    return corpus, corpus.select("post_id", "split", "label").join(tokens, "post_id")
+    """The corpus, and its labelled posts with tokens and the codes of their word vectors."""
+    vectors, corpus, tokens = _word_vectors(spark, data_dir)
+    return corpus, store_once(models.with_codes(corpus.select("post_id", "split", "label").join(tokens, "post_id"), vectors), "coded-posts")
 
 
 def _classify(spark, data_dir, docs: DataFrame) -> DataFrame:
@@ -120,7 +143,8 @@ def topic_classification_report(spark, data_dir):
 
 
 def tune_topic_classifier(spark, data_dir):
-    _, docs = _labelled_tokens(spark, data_dir)
+    corpus, tokens = _tokens(spark, data_dir)
+    docs = corpus.select("post_id", "split", "label").join(tokens, "post_id")
     return models.tune_classifier(docs.where(F.col("split") == "train"), _model_dir(spark, data_dir, "tuned_classifier"))
 
 

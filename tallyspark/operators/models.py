@@ -1,60 +1,28 @@
-"""Word vectors and topic classification with Spark ML.
+"""Topic classification of posts: features, training, tuning, prediction and reports.
 
-Word2Vec trains on the executors; the classifier is a Spark ML pipeline
-(TF-IDF of the cleaned tokens plus the mean word vector, then multinomial
-logistic regression).  Models are saved under a folder the caller names
-and reloaded before use, so a lost driver or executor never loses a model.
+A post's features are its tokens and the codes of their word vectors, hashed
+and weighted by how rare they are.  The classifier is a Spark ML pipeline that
+ends in softmax regression, trained in mini-batches.  Models are saved under a
+folder the caller names and reloaded before use, so a lost driver or executor
+never loses a model.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import HashingTF, IDF, VectorAssembler, Word2Vec, Word2VecModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.ml.feature import HashingTF, IDF, Normalizer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.operators.softmax import SoftmaxRegression
+from tallyspark.operators.text import minibatches
+from tallyspark.operators.word_vectors import train_word_vectors, word_codes
 from tallyspark.sources.sinks import store_once
 
 VECTOR_SIZE = 200
 
 
-def word2vec(vector_size: int = VECTOR_SIZE, window: int = 5, min_count: int = 5, passes: int = 2,
-             seed: int = 42, input_col: str = "tokens", output_col: str = "doc_vector",
-             partitions: int = 8, longest: int = 1 << 20) -> Word2Vec:
-    """Skip-gram Word2Vec, trained in ``partitions`` parts.
-
-    The number of parts is fixed because the vectors depend on it.  ``longest``
-    is the number of tokens of the longest post: longer ones would be cut.
-    """
-    return Word2Vec(vectorSize=vector_size, windowSize=window, minCount=min_count, maxIter=passes, seed=seed,
-                    inputCol=input_col, outputCol=output_col, maxSentenceLength=longest, numPartitions=partitions)
-
-
-def longest_post(posts: DataFrame) -> int:
-    return max(1, posts.agg(F.max(F.size("tokens"))).first()[0] or 1)
-
-
-def train_word_vectors(train_tokens: DataFrame, model_path: str, **params) -> Word2VecModel:
-    """Fit, save (replacing an earlier model) and reload the word model.
-
-    Spark holds the weights of all words on the driver while it trains, 8
-    bytes for each word and dimension: 1.6 GB for a million words.  It refuses
-    vocabularies of over 2^31 / dimensions words; a higher ``min_count`` makes
-    them smaller.
-    """
-    model = word2vec(longest=longest_post(train_tokens), **params).fit(train_tokens)
-    model.write().overwrite().save(model_path)
-    return Word2VecModel.load(model_path)
-
-
-def word_vectors(model: Word2VecModel) -> DataFrame:
-    return model.getVectors().select("word", vector_to_array("vector", "float32").alias("vector"))
-
-
 def embedding_matrix(vocab: DataFrame, vectors: DataFrame, vector_size: int = VECTOR_SIZE) -> DataFrame:
     """Rows idx 0..|vocab|: row 0 is the all-zero vector for unknown and padding."""
     rows = vocab.join(vectors, "word", "left").select(
@@ -65,32 +33,36 @@ def embedding_matrix(vocab: DataFrame, vectors: DataFrame, vector_size: int = VE
     return zero.unionByName(rows)
 
 
-def classifier_pipeline(num_features: int = 1 << 14, vector_size: int = VECTOR_SIZE, reg: float = 0.001,
-                        max_iter: int = 30, seed: int = 42, longest: int = 1 << 20) -> Pipeline:
-    tf = HashingTF(inputCol="tokens", outputCol="_tf", numFeatures=num_features)
-    idf = IDF(inputCol="_tf", outputCol="_tfidf", minDocFreq=1)
-    w2v = word2vec(vector_size=vector_size, seed=seed, output_col="_w2v", longest=longest)
-    feats = VectorAssembler(inputCols=["_tfidf", "_w2v"], outputCol="features")
-    lr = LogisticRegression(family="multinomial", featuresCol="features", labelCol="label_d",
-                            regParam=reg, elasticNetParam=0.0, maxIter=max_iter)
-    return Pipeline(stages=[tf, idf, w2v, feats, lr])
+def with_codes(posts: DataFrame, vectors: DataFrame) -> DataFrame:
+    """``posts`` (post_id, tokens) with ``codes``: those of the vectors of all its tokens, repeats included."""
+    words = posts.select("post_id", F.explode("tokens").alias("word")).groupBy("post_id", "word").agg(F.count(F.lit(1)).cast("int").alias("n"))
+    codes = (words.join(word_codes(vectors), "word").groupBy("post_id")
+             .agg(F.flatten(F.flatten(F.collect_list(F.array_repeat("codes", F.col("n"))))).alias("codes")))
+    return posts.join(codes, "post_id", "left").withColumn("codes", F.coalesce("codes", F.array().cast("array<string>")))
+
+
+def with_batches(posts: DataFrame, batch_size: int = 40, seed: int = 42) -> DataFrame:
+    """``posts`` with ``batch``, the shuffled mini-batch of each."""
+    return posts.join(minibatches(posts.select("post_id"), batch_size, seed).select("post_id", "batch"), "post_id")
 
 
-def _labelled(df: DataFrame) -> DataFrame:
-    return df.withColumn("label_d", F.col("label").cast("double"))
+def feature_stages(num_features: int = 1 << 14) -> list:
+    """Stages that turn ``tokens`` and ``codes`` into ``features`` of length 1."""
+    return [HashingTF(inputCol="tokens", outputCol="_tokens", numFeatures=num_features),
+            HashingTF(inputCol="codes", outputCol="_codes", numFeatures=1 << 10),
+            VectorAssembler(inputCols=["_tokens", "_codes"], outputCol="_counts"),
+            IDF(inputCol="_counts", outputCol="_weighted", minDocFreq=1), Normalizer(inputCol="_weighted", outputCol="features")]
 
 
-def train_classifier(train: DataFrame, model_path: str, **params) -> PipelineModel:
-    """Fit on the training posts, save (replacing) and reload the pipeline."""
-    model = classifier_pipeline(longest=longest_post(train), **params).fit(_labelled(train))
+def train_classifier(train: DataFrame, model_path: str, num_features: int = 1 << 14, **params) -> PipelineModel:
+    """Fit on training posts (post_id, label, tokens, codes), save (replacing) and reload the pipeline."""
+    model = Pipeline(stages=[*feature_stages(num_features), SoftmaxRegression(**params)]).fit(store_once(with_batches(train), "training-posts"))
     model.write().overwrite().save(model_path)
     return PipelineModel.load(model_path)
 
 
 def predict(model: PipelineModel, posts: DataFrame) -> DataFrame:
-    scored = model.transform(_labelled(posts))
-    return scored.select("post_id", "label", F.col("prediction").cast("int").alias("prediction"),
-                         vector_to_array("probability").alias("probability"))
+    return model.transform(posts).select("post_id", "label", F.col("prediction").cast("int").alias("prediction"), "probability")
 
 
 def classification_report(pred: DataFrame, names: DataFrame) -> DataFrame:
@@ -122,51 +94,47 @@ def classification_report(pred: DataFrame, names: DataFrame) -> DataFrame:
     return per.select(*cols).unionByName(weighted.select(*cols))
 
 
-def tune_classifier(train: DataFrame, model_path: str, folds: int = 2, parallelism: int = 2,
-                    regs=(0.001, 0.01), seed: int = 42) -> DataFrame:
-    """Cross-validated search over the regularisation strength; saves the best model.
+def tune_classifier(train: DataFrame, model_path: str, folds: int = 2, regs=(1e-6, 1e-4), seed: int = 42,
+                    num_features: int = 1 << 14, **params) -> DataFrame:
+    """Cross-validated search over the regularisation strength; saves the best model, trained on all posts.
 
-    Returns one row per setting: reg_param, mean F1 over folds, and whether it was chosen.
+    Word vectors and features are learned once for each fold, from its
+    training posts only, and serve all settings.  Returns one row per setting:
+    reg_param, mean F1 over folds, and whether it was chosen.
     """
-    pipe = classifier_pipeline(seed=seed, max_iter=20, longest=longest_post(train))
-    lr = pipe.getStages()[-1]
-    grid = ParamGridBuilder().addGrid(lr.regParam, list(regs)).build()
-    ev = MulticlassClassificationEvaluator(labelCol="label_d", predictionCol="prediction", metricName="f1")
-    cv = CrossValidator(estimator=pipe, estimatorParamMaps=grid, evaluator=ev, numFolds=folds,
-                        parallelism=parallelism, seed=seed)
-    fitted = cv.fit(_labelled(train))
-    fitted.bestModel.write().overwrite().save(model_path)
-    metrics = list(fitted.avgMetrics)
-    best = max(range(len(metrics)), key=lambda i: metrics[i])
-    rows = [(float(g[lr.regParam]), float(m), i == best) for i, (g, m) in enumerate(zip(grid, metrics))]
-    return train.sparkSession.createDataFrame(rows, "reg_param double, mean_f1 double, chosen boolean")
-
-
-def training_history(train: DataFrame, validation: DataFrame, rounds: int = 8, **params) -> DataFrame:
-    """Loss (mean log loss) and accuracy after each training round, for training and validation posts.
-
-    Round r is the model after r optimiser iterations, fitted on the
-    executors; the features are computed once and stored for every round.
+    posts = store_once(with_batches(train).withColumn("_fold", F.pmod(F.xxhash64("post_id", F.lit(seed)), F.lit(folds))), "folds")
+    measure = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction", metricName="f1")
+    scores: dict[float, list[float]] = {reg: [] for reg in regs}
+
+    def featured(learn: DataFrame, *others: DataFrame) -> tuple[list, list[DataFrame]]:
+        vectors = store_once(train_word_vectors(learn.select("post_id", "tokens"), VECTOR_SIZE), "fold-vectors")
+        coded = [store_once(with_codes(d, vectors), "fold-posts") for d in (learn, *others)]
+        model = Pipeline(stages=feature_stages(num_features)).fit(coded[0])
+        return model.stages, [store_once(model.transform(d).select("label", "batch", "features"), "fold-features") for d in coded]
+
+    for fold in range(folds):
+        _, (learn, held_out) = featured(posts.where(F.col("_fold") != fold), posts.where(F.col("_fold") == fold))
+        for reg in regs:
+            fitted = SoftmaxRegression(regParam=reg, **params).fit(learn)
+            scores[reg].append(measure.evaluate(fitted.transform(held_out).withColumn("label", F.col("label").cast("double"))))
+    means = {reg: sum(found) / folds for reg, found in scores.items()}
+    best = max(means, key=means.get)
+    stages, (features,) = featured(posts)
+    PipelineModel([*stages, SoftmaxRegression(regParam=best, **params).fit(features)]).write().overwrite().save(model_path)
+    return train.sparkSession.createDataFrame([(r, m, r == best) for r, m in means.items()], "reg_param double, mean_f1 double, chosen boolean")
+
+
+def training_history(train: DataFrame, validation: DataFrame, rounds: int = 8, num_features: int = 1 << 14, **params) -> DataFrame:
+    """(round, part, loss, accuracy): mean log loss and accuracy after each epoch of one training run.
+
+    With ``runPath`` a run that was stopped goes on from its last whole epoch.
     """
-    pipe = classifier_pipeline(longest=longest_post(train), **params)
-    stages = pipe.getStages()
-    feat_model = Pipeline(stages=stages[:-1]).fit(_labelled(train))
-    tr = feat_model.transform(_labelled(train)).select("features", "label_d")
-    va = feat_model.transform(_labelled(validation)).select("features", "label_d")
-    tr, va = store_once(tr, "train-features"), store_once(va, "validation-features")
-    out = None
-    for r in range(1, rounds + 1):
-        lr = stages[-1].copy().setMaxIter(r)
-        m = lr.fit(tr)
-        for part, df in (("train", tr), ("validation", va)):
-            p = m.transform(df).select(
-                (F.col("prediction") == F.col("label_d")).cast("double").alias("hit"),
-                F.element_at(vector_to_array("probability"), F.col("label_d").cast("int") + 1).alias("p_true"))
-            row = p.agg(F.lit(r).alias("round"), F.lit(part).alias("part"),
-                        F.avg(-F.log(F.greatest(F.col("p_true"), F.lit(1e-15)))).alias("loss"),
-                        F.avg("hit").alias("accuracy"))
-            out = row if out is None else out.unionByName(row)
-    return out
+    posts = with_batches(train).withColumn("_held_out", F.lit(False)).unionByName(
+        validation.withColumns({"batch": F.lit(0).cast("long"), "_held_out": F.lit(True)}))
+    posts = store_once(posts, "history-posts")
+    features = Pipeline(stages=feature_stages(num_features)).fit(posts.where("NOT _held_out")).transform(posts)
+    fitted = SoftmaxRegression(maxIter=rounds, validationIndicatorCol="_held_out", **params).fit(features)
+    return fitted.history(train.sparkSession)
 
 
 def confusion_matrix(pred: DataFrame, names: DataFrame) -> DataFrame:

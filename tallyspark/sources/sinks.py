@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyspark import __version__
 from tallyspark.session import source_tag, state_path
 
 
@@ -40,6 +44,39 @@ def replace_table(df: DataFrame, name: str, source: str | None = None) -> DataFr
     return stored
 
 
+def input_state(table: DataFrame) -> str:
+    """A short digest of the files behind ``table``: their paths, sizes and times of change."""
+    files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    n, total = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()
+    return hashlib.sha1(f"{n} {total}".encode()).hexdigest()[:16]
+
+
+def derived_table(build: Callable[[], DataFrame], name: str, source: str, state: str) -> DataFrame:
+    """Working table ``name``, built by ``build()`` only if none was built yet from the same ``state`` of the input.
+
+    A note with the stored table's folder is written last, so that a build
+    that was stopped is done again.  Other versions of the library build
+    their own tables.  The temporary view ``name`` shows the returned table.
+    """
+    spark = SparkSession.active()
+    notes = state_path(spark, "tables", source_tag(source), "derived", f"{name}-{__version__}-{state}")
+    try:
+        known = spark.read.schema("path string").parquet(notes).first()
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        known = None
+    if known is None:
+        path = new_version(spark, name, source)
+        build().write.parquet(path)
+        spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("append").parquet(notes)
+    else:
+        path = known.path
+    stored = spark.read.parquet(path)
+    stored.createOrReplaceTempView(name)
+    return stored
+
+
 def load_judged(judged: DataFrame, name: str, source: str | None = None) -> DataFrame:
     """Store judged rows in one pass and return the accepted ones.
 
