@@ -15,7 +15,7 @@ from math import ceil, log2
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspark.llm.columns import beside
+from tallyspark.llm.columns import beside, quoted
 from tallyspark.llm.storage import stored
 
 #: Slices of a source's random order whose exact token counts place a document: at most this many rows per source.
@@ -74,9 +74,11 @@ def mix_sources(docs: DataFrame, entropy: float | None = None, max_repeats: floa
     token.  Repeated rows are drawn alike.  An empty table gives no rows.
     """
     random = lambda *c: F.pmod(F.xxhash64(F.lit(seed), *c), F.lit(1 << 52)) / F.lit(float(1 << 52))
-    keyed = (docs.withColumn("n_tokens", token_estimate(F.col("text")))
-             .withColumn("_source", F.trim(F.coalesce(F.col("source").cast("string"), F.lit(""))))
-             .withColumn("_order", random("doc_id", "text") * SLICES)
+    # Whole rows are one column meanwhile, so that no name of theirs meets one of these.
+    keyed = (docs.select(F.struct(*[quoted(c) for c in docs.columns]).alias("row"))
+             .withColumn("n_tokens", token_estimate(F.col("row.text")))
+             .withColumn("_source", F.trim(F.coalesce(F.col("row.source").cast("string"), F.lit(""))))
+             .withColumn("_order", random("row.doc_id", "row.text") * SLICES)
              .withColumn("_slice", F.floor("_order").cast("int")))
     slices = stored(keyed.groupBy("_source", "_slice").agg(F.sum("n_tokens").alias("_held")), "source-slices")
     shares = slices.groupBy("_source").agg(F.sum("_held").alias("tokens"))
@@ -97,8 +99,8 @@ def mix_sources(docs: DataFrame, entropy: float | None = None, max_repeats: floa
             .withColumn("repeat", F.explode(F.sequence(F.lit(0), F.col("_draws") - 1)))
             .withColumn("block", F.least(F.floor((F.col("repeat") + F.col("_position")) / F.col("_passes") * blocks),
                                          F.lit(blocks - 1)).cast("long"))
-            .withColumn("place", random("repeat", "doc_id", "text"))
-            .select(*[c for c in docs.columns if c.lower() not in ("n_tokens", "repeat", "block", "place")],
+            .withColumn("place", random("repeat", "row.doc_id", "row.text"))
+            .select(*[F.col("row").getField(c).alias(c) for c in docs.columns if c.lower() not in ("n_tokens", "repeat", "block", "place")],
                     "n_tokens", "repeat", "block", "place"))
 
 

@@ -209,3 +209,11 @@ def test_long_conversations_keep_their_order(spark):
     got = {r.tree.conv_id: [t.text for t in r.turns] for r in
            chat.format_reply_trees(messages).withColumn("turns", chat.read_turns(F.col("formatted"))).collect()}
     assert got == {**{c: [str(t) for t in range(70)] for c in (1, 2, None)}, 3: ["", ""]}
+
+
+def test_columns_named_like_the_plan_pass_through_the_mix(spark):
+    names = ["tokens", "_held", "_passes", "_before", "_source", "_order", "_slice", "_position", "_draws", "row", "n_tokens", "a.b"]
+    rows = [(i, f"text number {i}", f"s{i % 2}", *[f"{n} {i}" for n in names]) for i in range(20)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "source", *names])
+    mixed = mixing.mixed_documents(docs, max_repeats=2.0)
+    assert mixed.columns == docs.columns and set(map(tuple, mixed.collect())) == set(rows)
