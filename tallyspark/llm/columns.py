@@ -24,10 +24,10 @@ def without(df: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def add_columns(df: DataFrame, inputs: Sequence[str], fields: str,
-                compute: Callable[..., Sequence[Sequence]]) -> DataFrame:
+                compute: Callable[..., Sequence[Sequence]], at_once: int = ROWS_AT_ONCE) -> DataFrame:
     """Append the columns ``fields`` (a DDL string), replacing columns of the same names.
 
-    ``compute`` gets one list per input column for at most 512 rows and
+    ``compute`` gets one list per input column for at most ``at_once`` rows and
     returns one list per new column.  The other columns pass through as
     Arrow data.  No row moves, so there is no shuffle.
     """
@@ -42,8 +42,8 @@ def add_columns(df: DataFrame, inputs: Sequence[str], fields: str,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(start, ROWS_AT_ONCE)
+            for start in range(0, batch.num_rows, at_once):
+                part = batch.slice(start, at_once)
                 values = compute(*[part.column(i).to_pylist() for i in at])
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns[:n_rest], *[pa.array(v, k) for v, k in zip(values, kinds)]], names=names)
