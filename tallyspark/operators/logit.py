@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions.normal import erfc
+from tallyspark.sources.sinks import store_once
 
 FEATURES = ["position", "num_completed_tasks", "hourly_rate"]
 Z_975 = 1.959964
@@ -24,8 +25,9 @@ Z_975 = 1.959964
 def fit_hire_logit(imp: DataFrame, features=FEATURES, label: str = "hired") -> DataFrame:
     """Coefficient table: term, coef, std_err, z, p_value, ci_low, ci_high, n."""
     rows = imp.dropDuplicates().dropna(subset=[label, *features])
-    data = VectorAssembler(inputCols=list(features), outputCol="_x").transform(
-        rows.select(F.col(label).cast("double").alias("_y"), *[F.col(f).cast("double") for f in features]))
+    # Stored, since every iteration of the fit reads them.
+    measures = store_once(rows.select(F.col(label).cast("double").alias("_y"), *[F.col(f).cast("double") for f in features]), "hire-measures")
+    data = VectorAssembler(inputCols=list(features), outputCol="_x").transform(measures)
     glr = GeneralizedLinearRegression(family="binomial", link="logit", featuresCol="_x", labelCol="_y",
                                       regParam=0.0, maxIter=100, tol=1e-10, fitIntercept=True)
     model = glr.fit(data)
