@@ -92,3 +92,7 @@ def tasker_rate_band_conversion(spark, data_dir):
 
 def tasker_hires_vs_expected(spark, data_dir):
     return market.hires_vs_expected(load_impressions(spark, data_dir))
+
+
+def tasker_tenure_conversion(spark, data_dir):
+    return market.tenure_conversion(load_impressions(spark, data_dir))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyspark.operators import cohort, kpis, panel, repair
+from tallyspark.operators import cohort, kpis, panel, reach, repair
+from tallyspark.session import source_tag, state_path
 from tallyspark.sources.sinks import replace_table
 from tallyspark.sources.tables import read_table
 
@@ -230,3 +231,13 @@ def monthly_revenue_bridge(spark, data_dir):
 
 def subscriber_survival(spark, data_dir):
     return panel.subscriber_survival(load_panel(spark, data_dir))
+
+
+def subscription_periods(spark, data_dir):
+    return panel.subscription_periods(load_panel(spark, data_dir))
+
+
+def subscriber_reach(spark, data_dir):
+    """Answered from monthly summaries, which stay in the shared folder for the next run."""
+    folder = state_path(spark, "tables", source_tag(data_dir), "month_summaries")
+    return reach.reach(reach.month_summaries(load_panel(spark, data_dir), folder))

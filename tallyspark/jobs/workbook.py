@@ -99,3 +99,13 @@ def order_text_exchange(spark, data_dir):
     """The accepted orders, written as comma-separated text for other systems and read back from it."""
     orders, _ = commerce.load_orders(read_table(spark, data_dir, "order_sheet"))
     return exchange_as_text(orders, new_version(spark, "order_text", data_dir))
+
+
+def orders_underway(spark, data_dir):
+    orders, _ = commerce.load_orders(read_table(spark, data_dir, "order_sheet"))
+    return commerce.orders_underway(orders)
+
+
+def sales_breakdown(spark, data_dir):
+    orders, users, bridge, _ = _model(spark, data_dir)
+    return commerce.sales_breakdown(orders, users, bridge)

@@ -10,11 +10,12 @@ combines map-side and needs no window or self-join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.dates import serial_to_date
 from tallyspark.plans.spelling import relabel, with_norm
+from tallyspark.sources.sinks import store_once
 
 DELIVERED_OR_SHIPPING = ["order: delivered", "order: shipping"]
 RETURNED = "order: returned"
@@ -173,3 +174,62 @@ def acquisition_source_value(orders: DataFrame, users: DataFrame, bridge: DataFr
         "source", "registrations", "buyers", "sales", "sales_value",
         F.try_divide("returns", F.col("sales") + F.col("returns")).alias("returned_share"),
         (F.col("sales_value") / F.col("registrations")).alias("value_per_registration"))
+
+
+def orders_underway(orders: DataFrame) -> DataFrame:
+    """Orders placed but not yet delivered on each day in each region, their value and the age of the oldest.
+
+    Orders are first counted by region, order date and delivery date.  From
+    there on the work depends on the length of the calendar, not on the
+    number of orders: each count adds to its first day and is taken off on
+    the day of delivery, and running sums give the days between.
+    """
+    waiting = _status().isin("order: shipping", "order: processing")
+    until = F.coalesce("delivery_date", F.when(waiting, F.lit("9999-12-31").cast("date")))
+    spans = store_once(orders.groupBy("region_name", "order_date", until.alias("until"))
+                       .agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("order_amount"), F.lit(0)).alias("amount")), "order-spans")
+    span = spans.agg(F.min("order_date").alias("first"), F.max("order_date").alias("last"))
+    none = F.lit(0).cast("long")
+    calendar = spans.select("region_name").distinct().select("region_name", F.explode(F.sequence(
+        span.select("first").scalar(), span.select("last").scalar())).alias("day"), none.alias("n"), none.alias("amount"),
+        F.lit(None).cast("date").alias("until"))
+    changes = spans.where(F.col("until") > F.col("order_date")).select("region_name", F.inline(F.array(
+        F.struct(F.col("order_date").alias("day"), "n", "amount", "until"),
+        F.struct(F.col("until").alias("day"), (-F.col("n")).alias("n"), (-F.col("amount")).alias("amount"),
+                 F.lit(None).cast("date").alias("until")))))
+    days = calendar.unionByName(changes).groupBy("region_name", "day").agg(
+        F.sum("n").alias("n"), F.sum("amount").alias("amount"), F.max("until").alias("until"))
+    by_day = Window.partitionBy("region_name").orderBy("day")
+    # A day's orders become the oldest ones once all earlier orders are delivered, if some of them are still underway then.
+    earlier = F.max("until").over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    days = days.withColumn("earlier", F.coalesce(earlier, "day"))
+    leads = F.when(F.col("until") > F.col("earlier"), F.greatest("earlier", "day"))
+    marked = (days.select("region_name", F.inline(F.array(
+        F.struct("day", "n", "amount", F.lit(None).cast("date").alias("oldest")),
+        F.struct(leads.alias("day"), none.alias("n"), none.alias("amount"), F.col("day").alias("oldest")))))
+        .where(F.col("day") <= span.select("last").scalar())
+        .groupBy("region_name", "day").agg(F.sum("n").alias("n"), F.sum("amount").alias("amount"), F.max("oldest").alias("oldest")))
+    totals = marked.select("day", "region_name", F.sum("n").over(by_day).alias("orders"), F.sum("amount").over(by_day).alias("order_value"),
+                           F.last("oldest", ignorenulls=True).over(by_day).alias("oldest"))
+    return totals.select("day", "region_name", "orders", "order_value",
+                         F.when(F.col("orders") > 0, F.datediff("day", "oldest")).alias("oldest_days"))
+
+
+def sales_breakdown(orders: DataFrame, users: DataFrame, bridge: DataFrame) -> DataFrame:
+    """Sales by product, region and the buyer's source, with subtotals for every combination of the three.
+
+    An order whose users came from different sources has none.  Subtotals are
+    taken from the finest split, which no longer grows with the orders.
+    """
+    source = F.when((F.min("source__n") == F.max("source__n")) & (F.count("source__n") == F.count(F.lit(1))), F.min("source__n"))
+    sources = bridge.join(with_norm(users, "source"), "user_id").groupBy("order_id").agg(source.alias("source__n"))
+    keys = ["product_type__n", "region_name__n", "source__n"]
+    finest = store_once(
+        with_norm(orders.where(is_sale()), "product_type", "region_name").join(sources, "order_id", "left").groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("order_amount"), F.lit(0)).alias("amount")), "sales-cells")
+    total = finest.agg(F.sum("amount").alias("amount")).scalar()
+    cells = finest.cube(*keys).agg(
+        *[(F.grouping(k) == 0).alias(by) for k, by in zip(keys, ["by_product", "by_region", "by_source"])],
+        F.sum("n").alias("sales"), F.sum("amount").alias("sales_value")).withColumn("value_share", F.try_divide("sales_value", total))
+    named = relabel(relabel(cells, orders, "product_type", "region_name"), users, "source")
+    return named.select("by_product", "by_region", "by_source", "product_type", "region_name", "source", "sales", "sales_value", "value_share")

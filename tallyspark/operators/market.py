@@ -199,3 +199,25 @@ def hires_vs_expected(imp: DataFrame) -> DataFrame:
             .agg(F.sum("shown").alias("shown"), F.sum("hires").alias("hires"),
                  F.sum(F.col("shown") * F.col("rate")).alias("expected_hires"))
             .withColumn("hire_ratio", F.try_divide("hires", "expected_hires")))
+
+
+def tenure_conversion(imp: DataFrame, width: float = 5.0) -> DataFrame:
+    """Hire rate by tasks completed so far and band of the hourly rate, beside the hires usual at the same rate.
+
+    Bands of tasks start at 0, 1, 2, 4, 8 and so on.  Rows with a null
+    ``rate_low`` cover all rates.  Repeated rows count once; rows without a
+    rate or a number of tasks are left out.
+    """
+    tasks = F.col("num_completed_tasks").cast("long")
+    low = F.when(tasks == 0, F.lit(0)).otherwise(F.expr("shiftleft(1L, length(bin(num_completed_tasks)) - 1)"))
+    cells = store_once(
+        imp.where(F.col("hourly_rate").isNotNull() & (tasks >= 0)).distinct()
+        .groupBy(low.cast("long").alias("tasks_low"), (F.floor(F.col("hourly_rate") / width) * width).cast("double").alias("rate_low"),
+                 "tasker_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("hired"), F.lit(0)).alias("hired")), "tenure-cells")
+    usual = store_once(cells.groupBy("rate_low").agg((F.sum("hired") / F.sum("n")).alias("usual")), "rate-bands")
+    joined = cells.join(usual, "rate_low").select("tasks_low", "rate_low", "tasker_id", "n", "hired", "usual")
+    keys = [F.col("tasks_low"), F.col("rate_low")]
+    return (joined.groupingSets([keys, keys[:1]], *keys)
+            .agg(F.sum("n").alias("shown"), F.count_distinct("tasker_id").alias("taskers"), F.sum("hired").alias("hires"),
+                 (F.sum("hired") / F.sum("n")).alias("hire_rate"), F.sum(F.col("n") * F.col("usual")).alias("expected_hires")))

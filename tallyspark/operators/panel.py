@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspark.functions.dates import month_offset
+from tallyspark.functions.dates import month_index, month_offset
 from tallyspark.functions.text import norm
 from tallyspark.plans.distinct import distinct_counts
 from tallyspark.plans.spelling import relabel, with_norm
@@ -430,3 +430,31 @@ def subscriber_survival(panel: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("product__n").orderBy("month_offset")
     survival = grid.withColumn("survival", F.product(1 - F.col("cancelled") / F.col("at_risk")).over(so_far))
     return relabel(survival, panel, "product").select("product", "month_offset", "at_risk", "cancelled", "survival")
+
+
+def subscription_periods(panel: DataFrame) -> DataFrame:
+    """Each customer's unbroken runs of open months: length, gap before, revenue, first product and how it ended.
+
+    Windows run over one row per customer and calendar month, however often
+    a row is repeated.
+    """
+    is_open = F.col("open_subscriber") == 1
+    months = (panel.where(F.col("month_of").isNotNull()).groupBy("customer_id", F.trunc("month_of", "month").alias("month"))
+              .agg(F.coalesce(F.bool_or(is_open), F.lit(False)).alias("open"), F.sum("revenue").alias("revenue"),
+                   F.coalesce(F.bool_or(F.col("net_attrition") == -1), F.lit(False)).alias("cancelled"),
+                   F.min(F.when(is_open, F.col("product"))).alias("product")))
+    own = Window.partitionBy("customer_id").orderBy("month")
+    after = F.lead(F.struct("month", "cancelled")).over(own)
+    opened = months.withColumn("after", after).where("open").withColumn(
+        "run", month_index("month") - F.row_number().over(own))
+    runs = opened.groupBy("customer_id", "run").agg(
+        F.min("month").alias("start_month"), F.max("month").alias("end_month"), F.count(F.lit(1)).cast("int").alias("months"),
+        F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"), F.min_by("product", "month").alias("start_product"),
+        F.max_by("after", "month").alias("after"))
+    latest = panel.agg(F.trunc(F.max("month_of"), "month")).scalar()
+    left = (F.col("after.month") == F.add_months("end_month", 1)) & F.col("after.cancelled")
+    by_start = Window.partitionBy("customer_id").orderBy("start_month")
+    return runs.select(
+        "customer_id", F.row_number().over(by_start).alias("period"), "start_month", "end_month", "months",
+        (month_offset("start_month", F.lag("end_month").over(by_start)) - 1).alias("gap_months"), "revenue", "start_product",
+        F.when(F.col("end_month") == latest, "running").when(left, "cancelled").otherwise("unexplained").alias("ended"))
