@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm import (bpe, collocations, decontamination, lexical_search, mixing, ngram_model, quality, repeats,
-                            secret_scan, simhash, token_tree, vectors)
+                            secret_scan, simhash, source_quality, token_tree, vectors)
 
 
 def documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -104,3 +104,8 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2,000 strongest phrases of each language that occur at least 100 times."""
     return collocations.collocations(documents(spark, data_dir, "lang", "text"))
+
+
+def source_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents and tokens of each source and the shares that quality rules reject."""
+    return source_quality.source_quality(documents(spark, data_dir, "source", "text"))
