@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.operators import customers, stats
+from tallyspark.operators import customers, forecast, stats
 from tallyspark.sources.sinks import load_judged, replace_table
 from tallyspark.sources.tables import read_table
 
@@ -113,3 +113,10 @@ def customer_interorder_gaps(spark, data_dir):
 
 def customer_rfm_segments(spark, data_dir):
     return customers.rfm_segments(load_orders(spark, data_dir))
+
+
+def repeat_order_forecast(spark, data_dir):
+    """The forecast; how far it was off on the last 90 days is stored as ``repeat_order_forecast_error``."""
+    found = replace_table(forecast.repeat_orders(load_orders(spark, data_dir)), "repeat_order_forecast", data_dir)
+    replace_table(forecast.forecast_error(found), "repeat_order_forecast_error", data_dir)
+    return found

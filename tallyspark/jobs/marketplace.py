@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.operators import logit, market
+from tallyspark.operators import choice, logit, market
 from tallyspark.plans.density import kde_curves
 from tallyspark.sources.sinks import load_judged
 from tallyspark.sources.tables import read_table
@@ -96,3 +96,7 @@ def tasker_hires_vs_expected(spark, data_dir):
 
 def tasker_tenure_conversion(spark, data_dir):
     return market.tenure_conversion(load_impressions(spark, data_dir))
+
+
+def hire_choice_model(spark, data_dir):
+    return choice.fit_hire_choice(load_impressions(spark, data_dir))
