@@ -68,7 +68,8 @@ def zero_revenue_while_churned(panel: DataFrame) -> DataFrame:
     The window runs over one row per (customer, month) carrying whether any
     row of that month cancels or resubscribes, so a customer's window input
     is bounded by the number of months however many raw rows the customer
-    has; the spell flag is then joined back to the rows.
+    has; the spell flag is then joined back to the rows.  The spells are about
+    as many as the rows, so they are merged and never sent to all executors.
     """
     months = panel.groupBy("customer_id", "month_of").agg(
         F.max((F.col("net_attrition") == -1).cast("int")).alias("_cancel"),
@@ -83,7 +84,7 @@ def zero_revenue_while_churned(panel: DataFrame) -> DataFrame:
     spells = months.select(F.col("customer_id").alias("_cid"), F.col("month_of").alias("_month"),
                            churned.alias("_churned"))
     on = panel["customer_id"].eqNullSafe(spells["_cid"]) & panel["month_of"].eqNullSafe(spells["_month"])
-    return (panel.join(spells, on, "left")
+    return (panel.join(spells.hint("merge"), on, "left")
             .withColumn("revenue", F.when(F.col("_churned"), F.lit(0.0)).otherwise(F.col("revenue")))
             .select(*PANEL_COLUMNS))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.normal import erfc
 from tallyspark.jobs import customers, subscriber
-from tallyspark.operators import models, stats
+from tallyspark.operators import models, repair, stats
 from tallyspark.plans.ranks import global_index
 from tallyspark.streaming import jobs as streaming
 
@@ -62,3 +62,8 @@ def test_confusion_matrix_of_known_predictions(spark):
     got = {(r.topic, r.predicted_topic): (r.posts, r.support, r.share) for r in models.confusion_matrix(pred, names).collect()}
     assert len(got) == 9
     assert got["a", "b"] == (2, 3, 2 / 3) and got["b", "b"] == (1, 1, 1.0) and got["b", "a"] == (0, 1, 0.0) and got["c", "c"] == (0, 0, None)
+
+
+def test_churn_spells_are_not_sent_to_all_executors(spark, sf0001, capsys):
+    repair.zero_revenue_while_churned(subscriber.load_panel(spark, sf0001)).explain()
+    assert "Broadcast" not in capsys.readouterr().out
