@@ -33,10 +33,10 @@ def impute_zero_revenue(panel: DataFrame, reference: DataFrame | None = None) ->
 
     ``reference`` supplies targets and averages (default: ``panel`` itself).
     The averages are stored first: Spark then knows that they are few and doesn't
-    shuffle the panel by month and product.
+    shuffle the panel by month and product.  Targets grow with the customers and are merged.
     """
     ref = panel if reference is None else reference
-    out = (panel.join(_targets(ref), "customer_id", "left")
+    out = (panel.join(_targets(ref).hint("merge"), "customer_id", "left")
            .join(store_once(_month_product_average(ref), "month-product-means"), ["month_of", "product"], "left"))
     fill = (F.col("_target").isNotNull() & (F.col("revenue") == 0) & (F.col("open_subscriber") == 1)
             & F.col("_avg").isNotNull())
