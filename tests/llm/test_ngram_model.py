@@ -133,3 +133,12 @@ def test_starts_are_read_in_runs():
         values = np.concatenate([[0], np.cumsum(steps.integers(0, largest, 700))])
         start, end = model.Starts.of(values).runs(np.arange(700))
         assert (start == values[:-1]).all() and (end == values[1:]).all()
+
+
+def test_all_training_texts_shape_the_weights(spark):
+    # Made-up words; the order of the texts and their parts must not matter.
+    draw = random.Random(31)
+    texts = [(" ".join(draw.choices("abcdefgh", k=8)),) for _ in range(3000)]
+    one, other = (model.Scorer(*model.train(spark.createDataFrame(rows, "text string").repartition(n))).weights
+                  for rows, n in ((texts, 1), (texts[::-1], 5)))
+    assert (one == other).all()
