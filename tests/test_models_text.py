@@ -173,3 +173,9 @@ def test_train_validation_split_is_stable(spark):
     assert a == b
     share = sum(p == "validation" for p in a.values()) / len(a)
     assert 0.17 < share < 0.23
+
+
+def test_words_of_posts_never_become_rows(posts, capsys):
+    text.rake_clean_tokens(text.parse_posts(posts)).explain()
+    plan = capsys.readouterr().out
+    assert "posexplode" not in plan and "Window" not in plan
