@@ -36,7 +36,8 @@ def association_rows(tokens: DataFrame, vocabulary: DataFrame, window: int, cont
     known = store_once(vocabulary.orderBy(F.desc("count"), "word").limit(contexts).select("word", "count"), "context-words")
     top = [r.word for r in known.orderBy(F.desc("count"), "word").collect()]  # at most ``contexts`` words
     columns = known.sparkSession.createDataFrame(list(enumerate(top)), "column int, context string")
-    pairs = neighbours(tokens, window).join(columns, "context").groupBy("word", "column").agg(F.count(F.lit(1)).alias("n"))
+    # Without the hint Spark sends out the neighbours, which it can't know to outnumber the columns by far.
+    pairs = neighbours(tokens, window).join(F.broadcast(columns), "context").groupBy("word", "column").agg(F.count(F.lit(1)).alias("n"))
     pairs = store_once(pairs.join(vocabulary.select("word"), "word", "left_semi"), "word-pairs")
     by_word, by_column = pairs.groupBy("word").agg(F.sum("n").alias("of_word")), pairs.groupBy("column").agg(F.sum("n").alias("of_column"))
     total = pairs.agg(F.sum("n").alias("total")).first().total or 0
@@ -97,7 +98,8 @@ def train_word_vectors(tokens: DataFrame, size: int = 200, window: int = 5, min_
             yield pa.record_batch([batch.column("word"), pa.ListArray.from_arrays(offsets, pa.array(vectors.ravel()))], names=["word", "vector"])
 
     found = rows.mapInArrow(project, "word string, vector array<float>")
-    return vocabulary.select("word").join(found, "word", "left").select(
+    # Spark takes vectors for much smaller than they are and would send them all through its driver.
+    return vocabulary.select("word").join(found.hint("merge"), "word", "left").select(
         "word", F.coalesce("vector", F.array_repeat(F.lit(0.0).cast("float"), size)).alias("vector"))
 
 

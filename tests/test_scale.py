@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.normal import erfc
 from tallyspark.jobs import customers, subscriber
-from tallyspark.operators import models, repair, stats
+from tallyspark.operators import models, repair, stats, word_vectors
 from tallyspark.plans.ranks import global_index
 from tallyspark.streaming import jobs as streaming
 
@@ -67,3 +67,13 @@ def test_confusion_matrix_of_known_predictions(spark):
 def test_churn_spells_are_not_sent_to_all_executors(spark, sf0001, capsys):
     repair.zero_revenue_while_churned(subscriber.load_panel(spark, sf0001)).explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_neither_neighbours_nor_vectors_are_sent_to_all_executors(spark, capsys, monkeypatch):
+    store = word_vectors.store_once
+    monkeypatch.setattr(word_vectors, "store_once", lambda df, name: df.explain() or store(df, name))
+    tokens = spark.createDataFrame([(1, ["a", "b"] * 5)], "post_id long, tokens array<string>")
+    vectors = word_vectors.train_word_vectors(store(tokens, "tokens"), 2, contexts=2)
+    assert "BuildLeft" not in capsys.readouterr().out
+    vectors.explain()
+    assert "Broadcast" not in capsys.readouterr().out
