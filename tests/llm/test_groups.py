@@ -162,6 +162,23 @@ def test_vector_links_equal_all_pairs(spark, monkeypatch, pivots, tile):
     assert vectors.near_duplicate_vectors(df.limit(0)).count() == 0
 
 
+def test_vectors_in_all_directions_are_compared_once(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "ROWS_PER_PIVOT", 50)
+    monkeypatch.setattr(vectors, "TRIAL_ROWS", 100, raising=False)
+    compare, sizes = vectors.compare_cells, []
+    monkeypatch.setattr(vectors, "compare_cells", lambda cells, *rest: sizes.append(cells.count()) or compare(cells, *rest))
+    rows = [(i, x.tolist(), 1) for i, x in enumerate(np.random.default_rng(5).normal(size=(400, 32)))]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    assert vectors.near_duplicate_vectors(df).count() == 400
+    assert sizes == [400]
+
+
+def test_cosines_next_to_the_limit_are_told_apart():
+    angles = np.arccos(0.93) + np.linspace(-1e-7, 1e-7, 41)
+    around = np.stack([np.cos(angles), np.sin(angles)], 1)
+    assert vectors.near_rows(np.array([[1.0, 0.0]]), around, 0.93)[0].tolist() == (np.cos(angles) >= 0.93).tolist()
+
+
 def test_mix_reaches_its_target(spark):
     rows = [(i, "w " * (i % 9), "big" if i % 10 else f"small{i % 3}") for i in range(4000)] + [(None, None, None), (5000, "", " ")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("block", F.lit("mine"))
