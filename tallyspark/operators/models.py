@@ -25,7 +25,8 @@ VECTOR_SIZE = 200
 
 def embedding_matrix(vocab: DataFrame, vectors: DataFrame, vector_size: int = VECTOR_SIZE) -> DataFrame:
     """Rows idx 0..|vocab|: row 0 is the all-zero vector for unknown and padding."""
-    rows = vocab.join(vectors, "word", "left").select(
+    # Stored vectors take far more memory than their files tell Spark, which would send them all through its driver.
+    rows = vocab.join(vectors.hint("merge"), "word", "left").select(
         "idx", "word", F.coalesce("vector", F.array_repeat(F.lit(0.0).cast("float"), vector_size)).alias("vector"))
     zero = vocab.agg(F.count(F.lit(1)).alias("_n")).select(
         F.lit(0).alias("idx"), F.lit(None).cast("string").alias("word"),
