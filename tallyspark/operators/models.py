@@ -39,7 +39,7 @@ def with_codes(posts: DataFrame, vectors: DataFrame) -> DataFrame:
     words = posts.select("post_id", F.explode("tokens").alias("word")).groupBy("post_id", "word").agg(F.count(F.lit(1)).cast("int").alias("n"))
     codes = (words.join(word_codes(vectors), "word").groupBy("post_id")
              .agg(F.flatten(F.flatten(F.collect_list(F.array_repeat("codes", F.col("n"))))).alias("codes")))
-    return posts.join(codes, "post_id", "left").withColumn("codes", F.coalesce("codes", F.array().cast("array<string>")))
+    return posts.join(codes.hint("merge"), "post_id", "left").withColumn("codes", F.coalesce("codes", F.array().cast("array<string>")))
 
 
 def with_batches(posts: DataFrame, batch_size: int = 40, seed: int = 42) -> DataFrame:

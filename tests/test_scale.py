@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.normal import erfc
 from tallyspark.jobs import customers, subscriber
-from tallyspark.operators import models, repair, stats, word_vectors
+from tallyspark.operators import models, repair, stats, text, word_vectors
 from tallyspark.plans.ranks import global_index
 from tallyspark.streaming import jobs as streaming
 
@@ -77,3 +77,13 @@ def test_neither_neighbours_nor_vectors_are_sent_to_all_executors(spark, capsys,
     assert "BuildLeft" not in capsys.readouterr().out
     vectors.explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_stored_tokens_and_vectors_are_not_sent_to_all_executors(spark, capsys):
+    tokens = word_vectors.store_once(spark.createDataFrame([(1, ["a", "b"])], "post_id long, tokens array<string>"), "tokens")
+    vectors = word_vectors.store_once(spark.createDataFrame([("a", [1.0])], "word string, vector array<float>"), "vectors")
+    posts = word_vectors.store_once(spark.createDataFrame([(1, 0)], "post_id long, label int"), "posts")
+    vocabulary = word_vectors.store_once(spark.createDataFrame([("a", 1)], "word string, idx int"), "vocabulary")
+    for joined in (text.with_tokens(posts, tokens), models.embedding_matrix(vocabulary, vectors, 1)):
+        joined.explain()
+        assert "Broadcast" not in capsys.readouterr().out
