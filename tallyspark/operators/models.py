@@ -44,7 +44,9 @@ def with_codes(posts: DataFrame, vectors: DataFrame) -> DataFrame:
 
 def with_batches(posts: DataFrame, batch_size: int = 40, seed: int = 42) -> DataFrame:
     """``posts`` with ``batch``, the shuffled mini-batch of each."""
-    return posts.join(minibatches(posts.select("post_id"), batch_size, seed).select("post_id", "batch"), "post_id")
+    batches = minibatches(posts.select("post_id"), batch_size, seed).select("post_id", "batch")
+    # Spark takes the batches for larger than the posts and would send all posts, with tokens and codes, through its driver.
+    return posts.join(batches.hint("merge"), "post_id")
 
 
 def feature_stages(num_features: int = 1 << 14) -> list:

@@ -87,3 +87,9 @@ def test_stored_tokens_and_vectors_are_not_sent_to_all_executors(spark, capsys):
     for joined in (text.with_tokens(posts, tokens), models.embedding_matrix(vocabulary, vectors, 1)):
         joined.explain()
         assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_posts_are_not_sent_to_all_executors_to_learn_their_batch(spark, capsys):
+    posts = models.store_once(spark.createDataFrame([(1, ["a"], ["+1"])], "post_id long, tokens array<string>, codes array<string>"), "posts")
+    models.with_batches(posts).explain()
+    assert "BuildLeft" not in capsys.readouterr().out
