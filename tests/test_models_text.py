@@ -179,3 +179,15 @@ def test_words_of_posts_never_become_rows(posts, capsys):
     text.rake_clean_tokens(text.parse_posts(posts)).explain()
     plan = capsys.readouterr().out
     assert "posexplode" not in plan and "Window" not in plan
+
+
+def test_posts_are_dealt_out_before_a_task_gathers_them(posts, capsys):
+    text.rake_clean_tokens(text.parse_posts(posts)).explain()
+    plan = capsys.readouterr().out
+    assert plan.index("partial_collect_list") < plan.rindex("Exchange hashpartitioning(post_id")
+
+
+def test_each_row_of_a_repeated_or_missing_id_gets_its_tokens(spark):
+    corpus = spark.createDataFrame([(1, "alpha beta gamma"), (1, None), (None, "alpha beta gamma"), (2, None)], "post_id long, body string")
+    got = sorted(text.rake_clean_tokens(corpus).collect(), key=str)
+    assert [tuple(r) for r in got] == [(1, ["alpha", "beta", "gamma"])] * 2 + [(2, []), (None, [])]
