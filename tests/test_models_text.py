@@ -181,13 +181,23 @@ def test_words_of_posts_never_become_rows(posts, capsys):
     assert "posexplode" not in plan and "Window" not in plan
 
 
-def test_posts_are_dealt_out_before_a_task_gathers_them(posts, capsys):
-    text.rake_clean_tokens(text.parse_posts(posts)).explain()
-    plan = capsys.readouterr().out
-    assert plan.index("partial_collect_list") < plan.rindex("Exchange hashpartitioning(post_id")
+def test_posts_are_dealt_out_before_a_task_gathers_them(spark, posts, capsys):
+    tokens = spark.createDataFrame([(1, ["a", "b"])], "post_id long, tokens array<string>")
+    vocabulary = spark.createDataFrame([("a", 1)], "word string, idx int")
+    for gathered in (text.rake_clean_tokens(text.parse_posts(posts)), text.encode_tokens(tokens, vocabulary)):
+        gathered.explain()
+        plan = capsys.readouterr().out
+        assert plan.index("partial_collect_list") < plan.rindex("Exchange hashpartitioning(post_id")
 
 
 def test_each_row_of_a_repeated_or_missing_id_gets_its_tokens(spark):
     corpus = spark.createDataFrame([(1, "alpha beta gamma"), (1, None), (None, "alpha beta gamma"), (2, None)], "post_id long, body string")
     got = sorted(text.rake_clean_tokens(corpus).collect(), key=str)
     assert [tuple(r) for r in got] == [(1, ["alpha", "beta", "gamma"])] * 2 + [(2, []), (None, [])]
+
+
+def test_each_row_of_a_repeated_or_missing_id_is_encoded(spark):
+    tokens = spark.createDataFrame([(1, ["a", "c"]), (2, []), (2, []), (3, ["c"]), (3, []), (None, ["a"])], "post_id long, tokens array<string>")
+    vocabulary = spark.createDataFrame([("a", 1)], "word string, idx int")
+    got = sorted(map(tuple, text.encode_tokens(tokens, vocabulary).collect()), key=str)
+    assert got == [(1, [1, 0]), (2, []), (2, []), (3, [0]), (3, [0]), (None, [])]
