@@ -7,12 +7,8 @@ and returns the current result.  ``files_per_trigger`` bounds the files of a bat
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tallyspark.functions.dates import serial_to_date, week_label
 from tallyspark.operators import commerce, customers, text
@@ -22,37 +18,36 @@ from tallyspark.streaming.ledger import Ledger, read_or_none, run_until_caught_u
 FILES = 64
 
 
-def _keep_sums(stream: DataFrame, ledger: Ledger, key: str, sums_of) -> DataFrame | None:
+def _keep_sums(stream: DataFrame, ledger: Ledger, key: str, sums_of, mode: str = "append") -> DataFrame | None:
     """Add ``sums_of(batch)``, rows of ``key`` and counts, to the stored sums; return the newest."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         delta, old = sums_of(batch), ledger.result_before(batch_id)
         both = delta if old is None else old.unionByName(delta)
         ledger.write_result(both.groupBy(key).agg(*[F.sum(c).alias(c) for c in delta.columns if c != key]), batch_id)
 
-    run_until_caught_up(stream, ledger, handle)
+    run_until_caught_up(stream, ledger, handle, mode)
     return ledger.latest_result()
 
 
-def order_changes(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What new distinct rows of an order change: +1 for its first row, -1 when a second one contradicts it.
+def order_states(rows: DataFrame) -> DataFrame:
+    """What is known of each order that new distinct ``rows`` (order_id, yearmonth, amount, sale) touch.
 
-    The state is (number of rows up to 2, month, amount, whether the row counts as a sale).
+    ``at`` is the time of the batch that a row came in, alike for all its rows.
     """
-    rows, month, amount, sale = state.get if state.exists else (0, None, None, False)
-    before, first = rows, None
-    for frame in frames:
-        if first is None and len(frame):
-            first = frame.iloc[0]
-        rows += len(frame)
-    sign = 0
-    if before == 0 and rows == 1:
-        month, amount, sale = first["yearmonth"], first["amount"], bool(first["sale"])
-        sign = int(sale)
-    elif before == 1 and rows > 1:
-        sign = -int(sale)
-    state.update((min(rows, 2), month, amount, sale))
-    if sign:
-        yield pd.DataFrame({"yearmonth": [month], "amount": [amount], "sign": [sign]})
+    marked = rows.select("order_id", F.struct(F.unix_millis(F.current_timestamp()).alias("at"), "yearmonth", "amount", "sale").alias("row"))
+    return marked.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(F.col("row.at").cast("decimal(15,0)")).alias("times"),
+        F.min("row").alias("first"), F.max("row").alias("last")).withColumn("now", F.unix_millis(F.current_timestamp()))
+
+
+def order_changes(states: DataFrame) -> DataFrame:
+    """What a batch changes: +1 for the first row of an order, -1 when a second one contradicts it."""
+    # The clock may have been set back, so a row from before this batch can have either time.
+    old = F.when(F.col("first.at") == F.col("now"), F.col("last")).otherwise(F.col("first"))
+    all_new = (F.col("first.at") == F.col("now")) & (F.col("last.at") == F.col("now"))
+    one_old = ~all_new & (F.col("times") == old["at"] + (F.col("rows") - 1) * F.col("now"))
+    sign = F.when(all_new & (F.col("rows") == 1), 1).when(one_old & (F.col("rows") > 1), -1)
+    return states.select(old.alias("row"), sign.alias("sign")).where("sign IS NOT NULL AND row.sale").select("row.yearmonth", "row.amount", "sign")
 
 
 def streaming_monthly_sales(spark: SparkSession, data_dir: str, files_per_trigger: int = FILES) -> DataFrame:
@@ -61,22 +56,18 @@ def streaming_monthly_sales(spark: SparkSession, data_dir: str, files_per_trigge
     An order counts while all its rows are equal.  A later row with different
     content takes the order out of its month again.
     """
-    ledger = Ledger(spark, "monthly_sales", data_dir, "order_sheet")
+    ledger = Ledger(spark, "monthly_order_sales", data_dir, "order_sheet")
     rows = stream_table(spark, data_dir, "order_sheet", files_per_trigger).where(F.col("order_id").isNotNull()).dropDuplicates()
-    changes = rows.select(
-        "order_id", F.trunc(serial_to_date("order_date"), "month").cast("string").alias("yearmonth"),
-        F.col("order_amount").cast("string").alias("amount"),
-        F.coalesce(commerce.is_sale(), F.lit(False)).alias("sale"),
-    ).groupBy("order_id").applyInPandasWithState(
-        order_changes, "yearmonth string, amount string, sign int", "row_count int, yearmonth string, amount string, sale boolean",
-        "append", GroupStateTimeout.NoTimeout)
+    states = order_states(rows.select(
+        "order_id", F.trunc(serial_to_date("order_date"), "month").alias("yearmonth"), F.col("order_amount").alias("amount"),
+        F.coalesce(commerce.is_sale(), F.lit(False)).alias("sale")))
 
     def sums(batch: DataFrame) -> DataFrame:
-        return batch.groupBy(F.col("yearmonth").cast("date").alias("yearmonth")).agg(
-            F.sum("sign").alias("total_volume"), F.coalesce(F.sum(F.col("sign") * F.col("amount").cast("bigint")), F.lit(0)).alias("total_value"),
+        return order_changes(batch).groupBy("yearmonth").agg(
+            F.sum("sign").alias("total_volume"), F.coalesce(F.sum(F.col("sign") * F.col("amount")), F.lit(0)).alias("total_value"),
             F.coalesce(F.sum(F.when(F.col("amount").isNotNull(), F.col("sign"))), F.lit(0)).alias("with_amount"))
 
-    res = _keep_sums(changes, ledger, "yearmonth", sums)
+    res = _keep_sums(states, ledger, "yearmonth", sums, "update")
     if res is None:
         return spark.createDataFrame([], "yearmonth date, total_volume bigint, total_value bigint")
     return res.where("total_volume > 0").select("yearmonth", "total_volume",

@@ -74,3 +74,24 @@ def test_streaming_monthly_sales_drops_order_made_conflicting_later(spark):
     write(rows2, "order_sheet-2.parquet")
     second = streaming.streaming_monthly_sales(spark, work).collect()
     assert [(r.total_volume, r.total_value) for r in second] == [(1, 5)]
+
+
+def test_orders_change_months_once_whatever_the_clock_says(spark):
+    """An order counts from its first row to the first one that contradicts it; Spark's built-in functions find both."""
+    row = lambda at, amount=5: (at, "2020-01", amount, True)
+    cases = {1: (1, [9]), -1: (2, [7, 9]), None: (2, [9, 9])}
+    states = [(sign, n, sum(at), row(min(at)), row(max(at)), 9) for sign, (n, at) in cases.items()]
+    states += [(-1, 3, 30, row(9), row(12), 9), (None, 3, 23, row(6), row(9), 9)]  # set back since the first row; contradicted before
+    kind = "struct<at: long, yearmonth: string, amount: long, sale: boolean>"
+    df = spark.createDataFrame(states, f"want int, rows long, times long, first {kind}, last {kind}, now long")
+    for state in df.collect():
+        got = streaming.order_changes(spark.createDataFrame([state], df.schema)).collect()
+        assert [r.sign for r in got] == ([] if state.want is None else [state.want])
+
+
+def test_monthly_sales_stream_runs_no_python_for_its_orders(spark, sf0001, monkeypatch, capsys):
+    run = streaming.run_until_caught_up
+    monkeypatch.setattr(streaming, "run_until_caught_up", lambda stream, *rest: stream.explain() or run(stream, *rest))
+    streaming.streaming_monthly_sales(spark, sf0001)
+    plan = capsys.readouterr().out
+    assert "Dedup" in plan and "Pandas" not in plan and "Python" not in plan
