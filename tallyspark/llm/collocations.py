op13_phrase_collocations: size the files of phrase numbers by frequent phrases

Symptom: Counting phrases of 4 and 5 words took more CPU than any other step, though few phrases are left there.
Evidence: Numbers of phrases lay in one file per counting range, 64 files a length here and more as text grows; workers keep 64 open, so they opened them anew for each batch. The two slowest counting stages took 82 and 62 s of task time.
Fix: Frequent phrases are numbered after counting, in as many files as they fill themselves, which is one here.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 801 -> 475 s, shuffle 0.37 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 2.93 -> 2.93 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 190 -> 193 MB; at 6 GB of input CPU 25162 -> 3396 s, shuffle 5.37 -> 5.38 GB, spill 0.00 -> 0.00 GB, read 30.20 -> 30.21 GB, longest task 214 -> 18 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 0.6 GB of input CPU 319 -> 262 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.82 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 173 -> 173 MB.

@@ -205,14 +205,40 @@ def phrase_keys(levels: list[Numbers], ids: np.ndarray) -> np.ndarray:
     return start
 
 
+def number_phrases(found: DataFrame, levels: list[Numbers], folder: str, width: int) -> tuple[DataFrame, Numbers]:
+    """(id, first, last, a) of frequent phrases (key, a) one word longer than those of ``levels``, and their numbers.
+
+    Few phrases are frequent, so they fill far fewer files than there were ranges to count in.
+    """
+    words, name = levels[0], f"phrases-{len(levels) + 1}"
+    file_bits = min(width, (found.count() // FILE_ENTRIES).bit_length())
+
+    def write(table: pa.Table) -> pa.Table:
+        part, keys = table.column("part")[0].as_py(), table.column("key").to_numpy().view(np.uint64)
+        order = np.argsort(keys)
+        keys = keys[order]
+        write_arrays(folder, f"{name}-{part}", {"key": keys})
+        plain = shuffle_bits(keys, width, back=True)
+        return pa.table({"part": np.full(len(keys), part), "place": np.arange(len(keys)),
+                         "first": (plain >> np.uint64(words.bits)).astype(np.int64),
+                         "last": (plain & np.uint64((1 << words.bits) - 1)).astype(np.int64), "a": table.column("a").to_numpy()[order]})
+
+    part = F.shiftrightunsigned("key", width - file_bits) if file_bits else F.lit(0).cast("long")
+    placed = stored(found.withColumn("part", part).groupBy("part")
+                    .applyInArrow(write, "part long, place long, first long, last long, a long"), "numbered-phrases")
+    most = (placed.agg(F.max("place")).first()[0] or 0) + 1
+    return (placed.select((F.col("part") * most + F.col("place") + 1).alias("id"), "first", "last", "a"),
+            Numbers(folder, name, width, file_bits, most))
+
+
 def count_phrases(encoded: DataFrame, levels: list[Numbers], folder: str, n_words: int, least: int) -> tuple[DataFrame, Numbers]:
     """(id, first, last, a) of frequent phrases one word longer than those of ``levels``, and their numbers."""
-    words, size = levels[0], len(levels) + 1
+    words = levels[0]
     width = levels[-1].bits + words.bits
     if width > 64:
         raise ValueError("the numbers of frequent phrases and words don't fit in 64 bits together; raise the least count")
-    file_bits = min(width, (n_words // FILE_ENTRIES).bit_length())
-    kind, rest = np.uint32 if words.bits <= 32 else np.uint64, width - file_bits
+    range_bits = min(width, (n_words // FILE_ENTRIES).bit_length())
+    kind, rest = np.uint32 if words.bits <= 32 else np.uint64, width - range_bits
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, n_waiting = [], 0
@@ -221,7 +247,7 @@ def count_phrases(encoded: DataFrame, levels: list[Numbers], folder: str, n_word
             keys, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *waiting]), return_counts=True)
             waiting.clear()
             part = (keys >> np.uint64(rest)).astype(np.int64) if rest < 64 else np.zeros(len(keys), np.int64)
-            cuts = np.searchsorted(part, np.arange((1 << file_bits) + 1))
+            cuts = np.searchsorted(part, np.arange((1 << range_bits) + 1))
             for i, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist())):
                 if b > a:
                     packed = pack_filter(keys[a:b] & np.uint64((1 << rest) - 1), n[a:b], rest)
@@ -244,18 +270,12 @@ def count_phrases(encoded: DataFrame, levels: list[Numbers], folder: str, n_word
         keys = keys[order]
         first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
         n = np.add.reduceat(n[order], first)
-        keys = keys[first][n >= least] | (np.uint64(part) << np.uint64(rest) if file_bits else np.uint64(0))
-        write_arrays(folder, f"phrases-{size}-{part}", {"key": keys})
-        plain = shuffle_bits(keys, width, back=True)
-        return pa.table({"part": np.full(len(keys), part), "place": np.arange(len(keys)),
-                         "first": (plain >> np.uint64(words.bits)).astype(np.int64),
-                         "last": (plain & np.uint64((1 << words.bits) - 1)).astype(np.int64), "a": n[n >= least]})
+        keys = keys[first][n >= least] | (np.uint64(part) << np.uint64(rest) if range_bits else np.uint64(0))
+        return pa.table({"key": keys.view(np.int64), "a": n[n >= least]})
 
-    placed = stored(encoded.mapInArrow(fill, "part long, runs binary, remainders binary, counts binary, large binary")
-                    .groupBy("part").applyInArrow(merge, "part long, place long, first long, last long, a long"), "frequent-phrases")
-    most = (placed.agg(F.max("place")).first()[0] or 0) + 1
-    return (placed.select((F.col("part") * most + F.col("place") + 1).alias("id"), "first", "last", "a"),
-            Numbers(folder, f"phrases-{size}", width, file_bits, most))
+    found = stored(encoded.mapInArrow(fill, "part long, runs binary, remainders binary, counts binary, large binary")
+                   .groupBy("part").applyInArrow(merge, "key long, a long"), "frequent-phrases")
+    return number_phrases(found, levels, folder, width)
 
 
 def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5) -> tuple[DataFrame, DataFrame]:

@@ -135,6 +135,17 @@ def test_phrases_equal_plain_counts(spark, texts, monkeypatch, least):
     assert collocations.collocations(docs.limit(0), least).count() == 0
 
 
+def test_numbers_fill_files_by_frequent_phrases_not_by_all_words(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(collocations, "FILE_ENTRIES", 50)
+    docs = spark.createDataFrame([("en", f"one two rare{i} three four") for i in range(300)], "lang string, text string")
+    frequent = spark.createDataFrame([("en", w.encode(), 300) for w in ("one", "two", "three", "four")], "lang string, word binary, n long")
+    words, numbers = collocations.number_words(frequent, str(tmp_path))
+    pairs, pair_numbers = collocations.count_phrases(collocations.encode(docs, numbers), [numbers], str(tmp_path), 1500, 100)
+    names = {r.id: r.phrase for r in words.collect()}
+    assert sorted((names[r.first], names[r.last], r.a) for r in pairs.collect()) == [("one", "two", 300), ("three", "four", 300)]
+    assert len(list(tmp_path.glob("phrases-2-*"))) == 1 and pair_numbers.file_bits == 0
+
+
 def test_filters_keep_all_keys_and_counts():
     draw = np.random.default_rng(5)
     for width in (1, 2, 9, 33, 50, 63):
