op13_phrase_collocations: split, count and number words as Arrow columns

Symptom: After phrase counting, most CPU went into splitting texts into words, counting them and turning them into numbers.
Evidence: These two stages took 53 and 69 s of task time on 0.51 GB; a profile showed the time in Python lists, sets and counters with one object for every word.
Fix: Arrow's own functions split the text, count equal words and code them, so Python touches each distinct word only once a batch.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 801 -> 475 s, shuffle 0.37 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 2.93 -> 2.93 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 190 -> 193 MB; at 6 GB of input CPU 25162 -> 3396 s, shuffle 5.37 -> 5.38 GB, spill 0.00 -> 0.00 GB, read 30.20 -> 30.21 GB, longest task 214 -> 18 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 0.6 GB of input CPU 319 -> 262 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.82 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 173 -> 173 MB.

@@ -13,12 +13,13 @@ last n - 1 words are frequent, since it can't be frequent elsewhere.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,15 +36,16 @@ FILE_ENTRIES = 4_000_000
 #: A-Z count as a-z; all that ends a piece of text becomes a line feed.
 FOLDED = bytes(10 if chr(c) in ".,;:!?\n\v\f\r" else c + 32 if 65 <= c <= 90 else c for c in range(256))
 #: Stands between pieces; no word can be a full stop.
-END = b"."
+END = "."
 
 
-def words_and_ends(texts: list[str | None]) -> list[bytes]:
+def words_and_ends(texts: list[str | None]) -> pa.Array:
     """The words of all texts in order, with ``END`` after each piece."""
-    return "\n".join([*(t or "" for t in texts), ""]).encode("utf-8", "surrogatepass").translate(FOLDED).replace(b"\n", b" . ").split()
+    folded = "\n".join([*(t or "" for t in texts), ""]).encode("utf-8", "surrogatepass").translate(FOLDED).replace(b"\n", b" . ")
+    return pc.ascii_split_whitespace(pa.array([folded.strip()], pa.large_string())).flatten()
 
 
-def by_lang(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
+def by_lang(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array]]:
     """(lang, words and ends) for some texts (lang, text) of one language at a time."""
     for batch in batches:
         for at in range(0, batch.num_rows, ROWS_AT_ONCE):
@@ -56,20 +58,32 @@ def by_lang(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes
 
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(lang, word, n) of a task's texts, each word once as far as ``HELD_WORDS`` allows."""
-    held: dict[str, Counter] = defaultdict(Counter)
+    held: dict[str, list[tuple[pa.Array, np.ndarray]]] = defaultdict(list)
+
+    def add_up() -> int:
+        for lang, own in held.items():
+            words, n = zip(*own)
+            coded = pa.concat_arrays(words).dictionary_encode()
+            held[lang] = [(coded.dictionary, np.bincount(coded.indices.to_numpy(), np.concatenate(n)).astype(np.int64))]
+        return sum(len(words) for [(words, _)] in held.values())
 
     def rows() -> Iterator[pa.RecordBatch]:
-        for lang, words in held.items():
-            words.pop(END, None)
-            table = pa.record_batch([pa.array([lang] * len(words), pa.string()), pa.array(list(words), pa.binary()),
-                                     pa.array(list(words.values()), pa.int64())], names=["lang", "word", "n"])
-            yield from (table.slice(at, 50_000) for at in range(0, len(words), 50_000))
+        for lang, [(words, n)] in held.items():
+            table = pa.table({"lang": pa.repeat(lang, len(words)), "word": words.cast(pa.large_binary()).cast(pa.binary()), "n": n})
+            yield from table.filter(pc.not_equal(words, END)).to_batches(50_000)
         held.clear()
 
-    for lang, words in by_lang(batches):
-        held[lang].update(words)
-        if sum(map(len, held.values())) > HELD_WORDS:
-            yield from rows()
+    n_held = 0
+    for lang, text in by_lang(batches):
+        words, n = text.value_counts().flatten()
+        held[lang].append((words, n.to_numpy()))
+        n_held += len(words)
+        if n_held > 2 * HELD_WORDS:
+            n_held = add_up()
+            if n_held > HELD_WORDS:
+                yield from rows()
+                n_held = 0
+    add_up()
     yield from rows()
 
 
@@ -180,11 +194,10 @@ def encode(texts: DataFrame, words: Numbers) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, own in by_lang(batches):
-            place = {w: i for i, w in enumerate(set(own))}
-            ids = words(*word_keys(lang, list(place))).astype(kind)
-            if END in place:
-                ids[place[END]] = 0
-            yield pa.record_batch([pa.array([ids[np.fromiter(map(place.__getitem__, own), np.int64, len(own))].tobytes()], pa.binary())], names=["ids"])
+            coded = own.dictionary_encode()
+            ids = words(*word_keys(lang, coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False))).astype(kind)
+            ids[coded.dictionary.index(END).as_py()] = 0
+            yield pa.record_batch([pa.array([ids[coded.indices.to_numpy()].tobytes()], pa.binary())], names=["ids"])
 
     return texts.mapInArrow(run, "ids binary")
 

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from math import floor, log
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyspark.llm import collocations, decontamination, lexical_search
@@ -135,6 +136,20 @@ def test_phrases_equal_plain_counts(spark, texts, monkeypatch, least):
     assert collocations.collocations(docs.limit(0), least).count() == 0
 
 
+def test_words_end_at_every_ascii_blank_and_mark():
+    text = "".join(f"aB{chr(c)}É" for c in range(128)) + " "
+    pieces = [re.findall(r"[^\x20\x09]+", piece) for piece in re.split(r"[.,;:!?\x0A-\x0D]", lowered(text))]
+    assert collocations.words_and_ends([text]).to_pylist() == [w for piece in pieces for w in [*piece, "."]]
+    assert collocations.words_and_ends([None, ""]).to_pylist() == [".", "."]
+
+
+def test_a_task_counts_each_word_once():
+    batch = pa.record_batch([pa.array(["en", "fr", "en"] * 700), pa.array(["One two. one", None, "two"] * 700)], names=["lang", "text"])
+    counted = pa.Table.from_batches(collocations.count_words(iter([batch, batch])))
+    assert sorted(map(tuple, map(dict.values, counted.to_pylist()))) == [("en", b"one", 2800), ("en", b"two", 2800)]
+    assert list(collocations.count_words(iter([]))) == []
+
+
 def test_numbers_fill_files_by_frequent_phrases_not_by_all_words(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(collocations, "FILE_ENTRIES", 50)
     docs = spark.createDataFrame([("en", f"one two rare{i} three four") for i in range(300)], "lang string, text string")
