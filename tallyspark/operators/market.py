streaming_tasker_conversion: don't search a batch for repeats a second time

Symptom: The stream shuffled every impression twice.
Evidence: The stream drops repeated rows itself, which takes one shuffle of all rows; the statistics per tasker then dropped them once more, with another such shuffle.
Fix: The stream tells tasker_stats that its rows are distinct. It also turns a rate of -0.0 into 0.0 first, as only the second search had taken the two for equal.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1136 -> 1029 s, shuffle 2.43 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 243 -> 101 MB; at 6 GB of input CPU 5581 -> 5402 s, shuffle 14.63 -> 8.23 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 1.59 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 243 -> 101 MB; with hot keys, at 1 GB of input CPU 1079 -> 856 s, shuffle 2.33 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 243 -> 101 MB.

@@ -81,9 +81,12 @@ def set_hire_summary(imp: DataFrame) -> DataFrame:
     return _share_table(per_set, "hires")
 
 
-def tasker_stats(imp: DataFrame) -> DataFrame:
-    """Per tasker: shown (rows), hires (sum of hired), conversion in percent."""
-    return (imp.dropDuplicates().where(F.col("tasker_id").isNotNull()).groupBy("tasker_id")
+def tasker_stats(imp: DataFrame, distinct: bool = False) -> DataFrame:
+    """Per tasker: shown (rows), hires (sum of hired), conversion in percent.
+
+    Repeated rows count once; ``distinct`` says that ``imp`` has none, which saves a shuffle of all rows.
+    """
+    return ((imp if distinct else imp.dropDuplicates()).where(F.col("tasker_id").isNotNull()).groupBy("tasker_id")
             .agg(F.count(F.lit(1)).alias("shown"), F.coalesce(F.sum("hired"), F.lit(0)).cast("bigint").alias("hires"))
             .withColumn("conversion_pct", F.lit(100.0) * F.col("hires") / F.col("shown")))
 

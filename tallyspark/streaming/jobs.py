@@ -87,8 +87,10 @@ def streaming_weekly_orders(spark: SparkSession, data_dir: str, files_per_trigge
 def streaming_tasker_conversion(spark: SparkSession, data_dir: str, files_per_trigger: int = FILES) -> DataFrame:
     """Per-tasker shown, hires and conversion kept current; repeats across batches count once."""
     ledger = Ledger(spark, "tasker_conversion", data_dir, "impressions")
-    shown = stream_table(spark, data_dir, "impressions", files_per_trigger).dropDuplicates()
-    res = _keep_sums(shown, ledger, "tasker_id", lambda batch: tasker_stats(batch).select("tasker_id", "shown", "hires"))
+    rows = stream_table(spark, data_dir, "impressions", files_per_trigger)
+    # A stream compares rows by their bits, and those of -0.0 and 0.0 differ; the sum makes both 0.0.
+    shown = rows.withColumn("hourly_rate", F.col("hourly_rate") + F.lit(0.0)).dropDuplicates()
+    res = _keep_sums(shown, ledger, "tasker_id", lambda batch: tasker_stats(batch, distinct=True).select("tasker_id", "shown", "hires"))
     if res is None:
         return spark.createDataFrame([], "tasker_id bigint, shown bigint, hires bigint, conversion_pct double")
     return res.withColumn("conversion_pct", F.lit(100.0) * F.col("hires") / F.col("shown"))

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyspark.jobs import customers, marketplace, news, workbook
+from tallyspark.sources.tables import SCHEMAS
 from tallyspark.streaming import jobs as streaming
 
 from compare import normalise
@@ -95,3 +96,23 @@ def test_monthly_sales_stream_runs_no_python_for_its_orders(spark, sf0001, monke
     streaming.streaming_monthly_sales(spark, sf0001)
     plan = capsys.readouterr().out
     assert "Dedup" in plan and "Pandas" not in plan and "Python" not in plan
+
+
+def test_streaming_conversion_drops_repeats_once(spark, tmp_path, monkeypatch):
+    """Rows equal but for the sign of a zero rate are repeats too, in one file or two; a batch is not searched for them again."""
+    rows = [(1, 7, 1, 0.0, 3, 1, "a"), (1, 7, 1, -0.0, 3, 1, "a"), (1, 7, 1, 0.0, 3, 1, "a"), (2, 7, 1, None, None, None, None),
+            (2, 7, 1, None, None, None, None), (None, 8, 1, float("nan"), 3, 0, "a"), (None, 8, 1, float("nan"), 3, 0, "a"), (3, None, 1, 5.0, 3, 1, "a")]
+    frame = spark.createDataFrame(rows, SCHEMAS["impressions"]).toArrow()
+    plans, stats = [], streaming.tasker_stats
+
+    def watched(*args, **kwargs):
+        plans.append(stats(*args, **kwargs))
+        return plans[-1]
+
+    monkeypatch.setattr(streaming, "tasker_stats", watched)
+    for part, own in enumerate([frame, frame.slice(1, 1)]):
+        pq.write_table(own, tmp_path / f"impressions-{part}.parquet")
+        got = streaming.streaming_tasker_conversion(spark, str(tmp_path))
+        assert sorted(map(tuple, got.collect())) == [(7, 2, 1, 50.0), (8, 1, 0, 0.0)]
+    assert len(plans) == 2
+    assert all(p._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1 for p in plans)
