@@ -31,10 +31,12 @@ def judge_rows(raw: DataFrame) -> DataFrame:
               .when(F.col("hourly_rate") < 0, "negative_hourly_rate")
               .when(F.col("num_completed_tasks") < 0, "negative_completed_tasks"))
     tagged = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies")).withColumn("_row_reason", reason)
-    sets = (tagged.where(F.col("_row_reason").isNull()).groupBy("recommendation_id")
-            .agg(F.min("category").alias("_first"), F.max("category").alias("_last"), F.sum("hired").alias("_hires"))
+    # Least and greatest values are the same with repeats, so sets are judged from the raw rows, without a shuffle of them all.
+    hire = F.when(F.col("hired") == 1, F.struct(*raw.columns))
+    sets = (raw.where(reason.isNull()).groupBy("recommendation_id")
+            .agg(F.min("category").alias("_first"), F.max("category").alias("_last"), F.min(hire).alias("_hire"), F.max(hire).alias("_other_hire"))
             .select("recommendation_id",
-                    F.when(F.col("_first") != F.col("_last"), "mixed_categories").when(F.col("_hires") > 1, "several_hires")
+                    F.when(F.col("_first") != F.col("_last"), "mixed_categories").when(F.col("_hire") != F.col("_other_hire"), "several_hires")
                     .alias("_set_reason")))
     return tagged.join(sets, "recommendation_id", "left").select(
         *raw.columns, "copies", F.coalesce("_row_reason", "_set_reason").alias("reason"))

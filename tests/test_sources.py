@@ -3,6 +3,7 @@
 import pytest
 
 from tallyspark.jobs import customers, marketplace
+from tallyspark.operators import market
 from tallyspark.sources.sinks import replace_table
 from tallyspark.sources.tables import SCHEMAS, read_csv_typed, read_table
 
@@ -42,3 +43,20 @@ def test_an_ingest_accounts_for_every_row(spark, odd, name, job):
     assert (report.read, report.repeated) == (raw.count(), raw.count() - distinct)
     assert (report.accepted, report.rejected) == (accepted, distinct - accepted) == (spark.table(f"{name}_clean").count(), rejected.count())
     assert rejected.where("reason IS NULL").count() == 0
+
+
+def test_sets_are_judged_without_a_second_shuffle_of_all_rows(spark):
+    nan = float("nan")
+    rows = [(1, 5, 1, 9.0, 3, 1, "a"), (1, 5, 1, 9.0, 3, 1, "a"), (1, 6, 2, 9.0, 3, 0, "a"),  # a repeated hire is one hire
+            (2, 5, 1, 9.0, 3, 1, "a"), (2, 5, 1, 9.0, 3, 1, None),  # two hires that differ in a missing category
+            (3, 5, 1, 0.0, None, 1, None), (3, 5, 1, -0.0, None, 1, None), (4, 5, 1, nan, 3, 1, "a"), (4, 5, 1, nan, 3, 1, "a"),
+            (5, 5, 1, None, 3, 1, "a"), (5, 5, 1, 9.0, 3, 1, "a"), (6, 5, 1, 9.0, 3, 0, "a"), (6, 6, 2, 9.0, 3, 0, "b"),
+            (7, 5, 1, 9.0, 3, 1, "a"), (7, 6, 0, 9.0, 3, 1, "b"), (None, 5, 1, 9.0, 3, 1, "a"), (None, 6, 1, 9.0, 3, 1, "b")]
+    judged = market.judge_rows(spark.createDataFrame(rows, SCHEMAS["impressions"]))
+    plan = judged._jdf.queryExecution().executedPlan().toString()
+    found = sorted((r.recommendation_id or 0, r.tasker_id, r.copies, r.reason or "") for r in judged.collect())
+    assert found == [(0, 5, 1, "null_recommendation_id"), (0, 6, 1, "null_recommendation_id"), (1, 5, 2, ""), (1, 6, 1, ""),
+                     (2, 5, 1, "several_hires"), (2, 5, 1, "several_hires"), (3, 5, 2, ""), (4, 5, 2, ""),
+                     (5, 5, 1, "several_hires"), (5, 5, 1, "several_hires"), (6, 5, 1, "mixed_categories"), (6, 6, 1, "mixed_categories"),
+                     (7, 5, 1, ""), (7, 6, 1, "bad_position")]
+    assert sum("Exchange hashpartitioning" in line and "tasker_id" in line for line in plan.splitlines()) == 1
